@@ -44,9 +44,10 @@ def dedup_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def is_empty_row(df: DataFrame) -> Column:
-    """True for rows in which every column is missing."""
-    return ~reduce(lambda a, b: a | b, [_present(df, c) for c in df.columns])
+def is_empty_row(df: DataFrame, columns: Iterable[str] | None = None) -> Column:
+    """True for rows in which every column (or every listed column) is missing."""
+    cols = df.columns if columns is None else list(columns)
+    return ~reduce(lambda a, b: a | b, [_present(df, c) for c in cols])
 
 
 def drop_empty_rows(df: DataFrame) -> DataFrame:
@@ -119,7 +120,7 @@ def classify_rejections(df: DataFrame, required: Iterable[str] = REQUIRED_IF_PRE
     cols = df.columns
     occ = df.withColumn("_occ", F.monotonically_increasing_id())
     groups = occ.groupBy(*cols).agg(F.min("_occ").alias("_first_occ"))
-    reasons = [(is_empty_row(groups), F.lit("empty"))]
+    reasons = [(is_empty_row(groups, cols), F.lit("empty"))]
     for name in applicable_columns(df, required):
         reasons.append((~_present(groups, name), F.lit(f"missing_{name}")))
     verdict = reduce(lambda acc, rc: acc.when(rc[0], rc[1]), reasons[1:], F.when(*reasons[0]))
@@ -141,7 +142,7 @@ def cleaning_counts(df: DataFrame, required: Iterable[str] = REQUIRED_IF_PRESENT
     """
     cols = df.columns
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    empty = is_empty_row(counted)
+    empty = is_empty_row(counted, cols)
     missing = missing_required(counted, required)
     missing = F.lit(False) if missing is None else missing
     return counted.agg(
