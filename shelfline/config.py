@@ -29,7 +29,8 @@ class TableSpec:
 
     @property
     def columns(self) -> list[str]:
-        return self.schema.fieldNames()
+        """Column names, read from the DDL without a running session."""
+        return [part.split()[0] for part in self.ddl.split(",")]
 
 
 DEPARTMENTS = TableSpec("departments", "department_id bigint, department string", "department_id")

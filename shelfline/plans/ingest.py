@@ -80,3 +80,9 @@ def csv_round_trip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Round-trip the text-heavy products table through bronze CSV."""
     products = ParquetSource(spark, tables_dir).read("products")
     return csv_round_trip(spark, products, scratch_dir(spark, "csv") + "/products")
+
+
+# The landed purchases snapshot is the source table, row for row.
+INGEST_PURCHASES_SPLIT_SQL = "SELECT * FROM purchases"
+# The round-tripped products are the source table, row for row.
+CSV_ROUND_TRIP_SQL = "SELECT * FROM products"

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.config import FEED_TABLE, OUT_OF_STOCK, SILVER_TABLES, spec
+from shelfline.config import FEED_TABLE, REQUIRED_IF_PRESENT, SILVER_TABLES, spec
 from shelfline.operators.cleaning import clean_table
 from shelfline.plans.ingest import land_table
 from shelfline.plans.runs import counted, observed_rows, run_all
@@ -103,4 +103,20 @@ def refine_purchases_job(spark, tables_dir):
     return refine_one_job(spark, tables_dir, "purchases")
 
 
-SILVER_SCHEMA_FEED = OUT_OF_STOCK.schema
+
+def refine_sql(table: str) -> str:
+    """SQL stating a refined table: distinct rows, minus the empty row and rows missing a required column."""
+    cols = spec(table).columns
+    conds = ["NOT (" + " AND ".join(f"{c} IS NULL" for c in cols) + ")"]
+    conds += [f"{c} IS NOT NULL" for c in cols if c in REQUIRED_IF_PRESENT]
+    return f"SELECT DISTINCT * FROM {table} WHERE " + " AND ".join(conds)
+
+
+REFINE_DEPARTMENTS_SQL = refine_sql("departments")
+REFINE_AISLES_SQL = refine_sql("aisles")
+REFINE_LOCATION_AREAS_SQL = refine_sql("location_areas")
+REFINE_STORE_TYPES_SQL = refine_sql("store_types")
+REFINE_STORES_SQL = refine_sql("stores")
+REFINE_PRODUCTS_SQL = refine_sql("products")
+REFINE_SHOPPERS_SQL = refine_sql("shoppers")
+REFINE_PURCHASES_SQL = refine_sql("purchases")

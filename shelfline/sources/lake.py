@@ -143,6 +143,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create an empty directory: the landing of a date that has no records."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def landed_dates(spark: SparkSession, root: str, table: str) -> list[str]:
     """The load dates present under a bronze table, oldest first."""
     jvm = spark.sparkContext._jvm
