@@ -9,6 +9,7 @@ raised together afterwards.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -58,11 +59,32 @@ def run_all(stage: str, items: Iterable[T], work: Callable[[T], R],
     return results
 
 
+class RowCounter:
+    """A row count observed during the action that writes a DataFrame.
+
+    The count rides along with the write instead of costing a second pass.
+    When the optimizer proves the input empty it removes the observation
+    with the scan; the count is then taken from the (empty) plan directly.
+    """
+
+    def __init__(self, df, label: str):
+        self._source = df
+        self._obs = Observation(f"{label}_{uuid.uuid4().hex[:8]}")
+        self.df = df.observe(self._obs, F.count(F.lit(1)).alias("rows"))
+
+    @property
+    def rows(self) -> int:
+        try:
+            return int(self._obs.get["rows"])
+        except Exception:
+            return self._source.count()
+
+
 def counted(df, label: str):
     """Attach a row counter to ``df``; the count is filled in by the next action on it."""
-    obs = Observation(label)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+    counter = RowCounter(df, label)
+    return counter.df, counter
 
 
-def observed_rows(obs: Observation) -> int:
-    return int(obs.get["rows"])
+def observed_rows(counter: RowCounter) -> int:
+    return counter.rows

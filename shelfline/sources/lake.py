@@ -150,6 +150,21 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
 
 
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file atomically: to a hidden name first, then renamed."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    tmp = jvm.org.apache.hadoop.fs.Path(target.getParent(), "_tmp." + target.getName())
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(tmp, target):
+        raise OSError(f"could not commit {path}")
+
+
 def landed_dates(spark: SparkSession, root: str, table: str) -> list[str]:
     """The load dates present under a bronze table, oldest first."""
     jvm = spark.sparkContext._jvm
