@@ -1,0 +1,80 @@
+"""Keyed merges into Parquet tables without a table format.
+
+A merge target is a Parquet directory partitioned by a hash bucket of its
+key.  Merging a batch rewrites only the buckets the batch touches: their
+current rows are read, combined with the batch, staged, and the staged
+buckets replace the old ones by dynamic partition overwrite.  Staging is
+needed because a plan may not overwrite files it is reading.
+"""
+
+from __future__ import annotations
+
+import uuid
+from functools import reduce
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfline.operators.keyed import keep_last_by_key
+from shelfline.sources import lake
+
+BUCKET = "_bucket"
+
+
+def bucket_of(keys: Sequence[str], buckets: int):
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def merge_into(spark: SparkSession, target: str, batch: DataFrame, keys: Sequence[str],
+               combine: Callable[[DataFrame, DataFrame], DataFrame], buckets: int = 64,
+               staging_root: str | None = None, touched: list[int] | None = None) -> None:
+    """Merge ``batch`` into the bucketed Parquet table at ``target``.
+
+    ``combine(current, batch)`` returns the new rows of the touched buckets.
+    Only those buckets are read and rewritten.  ``touched`` may be passed
+    when the caller already knows the batch's buckets (see ``touched_buckets``).
+    """
+    keys = list(keys)
+    columns = batch.columns
+    staged_batch = batch.withColumn(BUCKET, bucket_of(keys, buckets))
+    if lake.path_exists(spark, target):
+        if touched is None:
+            touched = [r[0] for r in staged_batch.select(BUCKET).distinct().collect()]
+        current = (spark.read.parquet(target).where(F.col(BUCKET).isin(touched))
+                        .select(*columns))
+    else:
+        current = spark.createDataFrame([], batch.schema)
+    merged = combine(current, batch).select(*columns).withColumn(BUCKET, bucket_of(keys, buckets))
+    staging = f"{(staging_root or target).rstrip('/')}_staging/{uuid.uuid4().hex}"
+    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    (spark.read.parquet(staging).write.mode("overwrite")
+          .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(target))
+
+
+def touched_buckets(df: DataFrame, batch_col, keys: Sequence[str], buckets: int) -> dict:
+    """Buckets touched by each batch of ``df``, found in one pass for a whole batch sequence."""
+    rows = (df.select(batch_col.alias("_batch"), bucket_of(keys, buckets).alias("_b")).distinct()
+              .groupBy("_batch").agg(F.collect_list("_b").alias("_bs")).collect())
+    return {r["_batch"]: list(r["_bs"]) for r in rows}
+
+
+def replace_keys(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Combine rule: batch rows replace the stored rows of their keys (null keys match null)."""
+    def combine(current: DataFrame, batch: DataFrame) -> DataFrame:
+        incoming = batch.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
+        same = reduce(lambda a, b: a & b, [current[k].eqNullSafe(incoming[f"_k_{k}"]) for k in keys])
+        kept = current.join(incoming, same, "left_anti")
+        return kept.unionByName(batch)
+    return combine
+
+
+def keep_greatest(keys: Sequence[str], order: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Combine rule: per key keep the row greatest by ``order`` (nulls lowest)."""
+    def combine(current: DataFrame, batch: DataFrame) -> DataFrame:
+        return keep_last_by_key(current.unionByName(batch), keys, order)
+    return combine
+
+
+def read_merged(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.parquet(target).drop(BUCKET)

@@ -202,3 +202,10 @@ CLEANING_REPORT_SQL = "\nUNION ALL\n".join(
          AS rows_out
 FROM (SELECT {', '.join(t.columns)}, count(*) AS n FROM {t.name} GROUP BY ALL)"""
     for t in DATABASE_TABLES)
+
+# Each distinct non-empty order line once: the silver order lines.
+DEDUP_NONEMPTY_SQL = """
+SELECT DISTINCT * FROM purchases
+WHERE NOT (order_id IS NULL AND product_id IS NULL AND client_id IS NULL AND store_id IS NULL
+           AND quantity IS NULL AND order_date IS NULL AND recorded_at IS NULL)
+"""

@@ -392,3 +392,21 @@ SELECT order_date, count(*) AS lines, count(*) FILTER (WHERE days_late > 0) AS l
        max(days_late) AS max_days_late
 FROM d GROUP BY order_date
 """
+
+
+# Every raw line recorded on a later UTC day than its order day, repeats included.
+LATE_LINES_SQL = """
+SELECT *, CAST(CAST(timezone('UTC', recorded_at) AS DATE) - order_date AS INTEGER) AS days_late
+FROM purchases
+WHERE order_date IS NOT NULL AND recorded_at IS NOT NULL
+  AND CAST(timezone('UTC', recorded_at) AS DATE) - order_date > 0
+"""
+
+# Lines and units per (order_date, store_id) over every non-empty raw line, repeats included.
+DAILY_STORE_UNITS_SQL = """
+SELECT order_date, store_id, count(*) AS lines, coalesce(sum(quantity), 0) AS units
+FROM purchases
+WHERE NOT (order_id IS NULL AND product_id IS NULL AND client_id IS NULL AND store_id IS NULL
+           AND quantity IS NULL AND order_date IS NULL AND recorded_at IS NULL)
+GROUP BY order_date, store_id
+"""

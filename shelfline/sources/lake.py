@@ -174,3 +174,9 @@ def landed_dates(spark: SparkSession, root: str, table: str) -> list[str]:
         return []
     names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
     return sorted(n.split("=", 1)[1] for n in names if n.startswith("load_date="))
+
+
+def read_all_dates(spark: SparkSession, root: str, table: str, schema: StructType) -> DataFrame:
+    """Every landed date of a bronze CSV table, with its ``load_date`` column."""
+    full = StructType(schema.fields + [StructType.fromDDL("load_date date").fields[0]])
+    return spark.read.options(**CSV_READ_OPTIONS).schema(full).csv(bronze_path(root, table))
