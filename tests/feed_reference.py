@@ -44,12 +44,11 @@ def summary(rows):
     for r in unique(rows):
         oc, doc = outcome(r["auth_status"], r["status"], r["body"])
         is_arr = False
-        if r["auth_status"] == 200 and r["status"] == 200:
-            try:
-                d = json.loads(r["body"])
-                is_arr = isinstance(d, list)
-            except Exception:
-                d = None
+        try:
+            d = json.loads(r["body"]) if r["body"] is not None else None
+            is_arr = isinstance(d, list)
+        except Exception:
+            d = None
         if is_arr:
             keys = {key_text(e.get("product_id")) if isinstance(e, dict) else None for e in d}
             keys.discard(None)
