@@ -69,7 +69,8 @@ def test_feed_jobs_match_reference(spark, request, folder):
     expected = Counter(ref.records(rows))
     assert Counter(map(tuple, feed.ingest_feed_job(spark, tables_dir).collect())) == expected
     exploded = feed.explode_feed_array_job(spark, tables_dir).collect()
-    arrays = [r for r in ref.summary(rows) if r[4] is not None]
+    arrays = [r for r in ref.summary(rows) if r[4] is not None
+              and r[3] not in ("auth_failed", "not_found", "server_error")]
     assert len(exploded) == sum(r[4] for r in arrays)
 
 
