@@ -79,3 +79,54 @@ SAMPLE_SEED = 20240101
 def sample_lines_by_store_job(spark, tables_dir):
     """A 1% sample of order lines per store, at least one line per store."""
     return stratified_sample(lines_of(spark, tables_dir), "store_id", SAMPLE_FRACTION, SAMPLE_SEED)
+
+
+_BASKETS_SQL = """
+silver_lines AS (
+  SELECT DISTINCT * FROM purchases
+  WHERE NOT (order_id IS NULL AND product_id IS NULL AND client_id IS NULL AND store_id IS NULL
+             AND quantity IS NULL AND order_date IS NULL AND recorded_at IS NULL)
+),
+bi AS (SELECT DISTINCT order_id, product_id FROM silver_lines
+       WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+nb AS (SELECT count(DISTINCT order_id) AS b FROM silver_lines WHERE order_id IS NOT NULL)"""
+
+# Pairs counted by joining each basket with itself (a statement of the result, not the plan).
+PRODUCT_PAIRS_SQL = f"""
+WITH {_BASKETS_SQL}
+SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders
+FROM bi x JOIN bi y ON x.order_id = y.order_id AND x.product_id < y.product_id
+GROUP BY 1, 2
+HAVING count(*) >= greatest(5, ceil(0.001 * (SELECT b FROM nb)))
+"""
+
+FREQUENT_ITEMSETS_SQL = f"""
+WITH {_BASKETS_SQL},
+m AS (SELECT greatest(5, ceil(0.002 * b)) AS m FROM nb),
+s1 AS (SELECT product_id AS a, count(*) AS freq FROM bi GROUP BY 1
+       HAVING count(*) >= (SELECT m FROM m)),
+b1 AS (SELECT bi.* FROM bi JOIN s1 ON bi.product_id = s1.a),
+s2 AS (SELECT x.product_id AS a, y.product_id AS b, count(*) AS freq
+       FROM b1 x JOIN b1 y ON x.order_id = y.order_id AND x.product_id < y.product_id
+       GROUP BY 1, 2 HAVING count(*) >= (SELECT m FROM m)),
+s3 AS (SELECT x.product_id AS a, y.product_id AS b, z.product_id AS c, count(*) AS freq
+       FROM b1 x JOIN b1 y ON x.order_id = y.order_id AND x.product_id < y.product_id
+       JOIN b1 z ON z.order_id = x.order_id AND y.product_id < z.product_id
+       GROUP BY 1, 2, 3 HAVING count(*) >= (SELECT m FROM m))
+SELECT [a] AS items, freq FROM s1
+UNION ALL SELECT [a, b], freq FROM s2
+UNION ALL SELECT [a, b, c], freq FROM s3
+"""
+
+ASSOCIATION_RULES_SQL = f"""
+WITH fi AS ({FREQUENT_ITEMSETS_SQL}),
+{_BASKETS_SQL},
+r AS (SELECT list_filter(s.items, lambda x: x <> c.c) AS antecedent, c.c AS consequent, s.freq AS freq_s
+      FROM fi s, (SELECT unnest(items) AS c, items FROM fi WHERE len(items) BETWEEN 2 AND 3) c
+      WHERE c.items = s.items)
+SELECT r.antecedent, r.consequent, r.freq_s / (SELECT b FROM nb) AS support,
+       r.freq_s / a.freq AS confidence,
+       (r.freq_s / a.freq) / (one.freq / (SELECT b FROM nb)) AS lift
+FROM r JOIN fi a ON a.items = r.antecedent JOIN fi one ON one.items = [r.consequent]
+WHERE r.freq_s / a.freq >= 0.1
+"""
