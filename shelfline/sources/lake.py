@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 # Options shared by the bronze CSV writer and reader.
 CSV_OPTIONS = {
@@ -75,6 +75,9 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read headed bronze CSV; with no schema, types are inferred as the raw layer allows."""
     reader = spark.read.options(**CSV_READ_OPTIONS)
+    if schema is not None and not any(isinstance(f.dataType, StringType) for f in schema.fields):
+        # Without text columns no value can hold a line break, so files split.
+        reader = reader.option("multiLine", "false")
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)
 
@@ -165,6 +168,16 @@ def write_small_file(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not commit {path}")
 
 
+def has_data_files(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds any data file (names not starting with ``_`` or ``.``)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return False
+    return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(hpath))
+
+
 def landed_dates(spark: SparkSession, root: str, table: str) -> list[str]:
     """The load dates present under a bronze table, oldest first."""
     jvm = spark.sparkContext._jvm
