@@ -97,6 +97,16 @@ def clean_table(df: DataFrame, required: Iterable[str] = REQUIRED_IF_PRESENT) ->
         lambda d: require_columns(d, required))
 
 
+def silver_filter(df: DataFrame, required: Iterable[str] = REQUIRED_IF_PRESENT) -> DataFrame:
+    """The row filters of the cleaning without de-duplication.
+
+    For consumers that aggregate per key with an idempotent function (least
+    value, any value), repeated rows make no difference, so the shuffle of
+    ``dedup_rows`` can be skipped.
+    """
+    return require_columns(drop_empty_rows(df), required)
+
+
 def silver_lines(purchases: DataFrame) -> DataFrame:
     """Cleaned order lines: distinct rows without the all-null row (no column is required)."""
     return clean_table(purchases, ())

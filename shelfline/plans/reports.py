@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.config import spec
-from shelfline.operators.cleaning import clean_table, silver_lines
+from shelfline.operators.cleaning import silver_filter, silver_lines
 from shelfline.operators.joins import bounded_broadcast, least_attributes
 from shelfline.session import table_path
 
@@ -41,22 +41,24 @@ def utc_date(ts_col: str):
 
 
 # -- reference data --------------------------------------------------------
+# Lookups take the least value per id, which repeated rows cannot change, so
+# the silver row filters apply without the de-duplication shuffle.
 
 def product_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per silver product id: least department_id and aisle_id."""
-    products = clean_table(_read(spark, tables_dir, "products"))
+    products = silver_filter(_read(spark, tables_dir, "products"))
     return least_attributes(products, "product_id", ["department_id", "aisle_id"])
 
 
 def store_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per silver store id: least area_id and store_type_id."""
-    stores = clean_table(_read(spark, tables_dir, "stores"))
+    stores = silver_filter(_read(spark, tables_dir, "stores"))
     return least_attributes(stores, "store_id", ["area_id", "store_type_id"])
 
 
 def names_of(spark: SparkSession, tables_dir: str, table: str, key: str, name: str) -> DataFrame:
     """Per id of a silver reference table: its least name."""
-    return least_attributes(clean_table(_read(spark, tables_dir, table)), key, [name])
+    return least_attributes(silver_filter(_read(spark, tables_dir, table)), key, [name])
 
 
 def named_product_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
