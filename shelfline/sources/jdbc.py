@@ -79,3 +79,20 @@ class JdbcWarehouse:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.read.jdbc(self.url, check_identifier(table), properties=self.properties)
+
+
+def scan_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str],
+              split: tuple[str, int] | None = None) -> DataFrame:
+    """Read a whole database table; ``split=(column, ranges)`` reads it in parallel key ranges.
+
+    A single query sees one consistent snapshot; split reads run one query
+    per range, each in its own transaction, so splitting is opt-in.
+    """
+    source = JdbcSource(spark, url, properties)
+    return source.read(table) if split is None else source.read_ranges(table, *split)
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str],
+               mode: str = "errorifexists") -> None:
+    """Create and fill a warehouse table; by default it is an error if the table exists."""
+    JdbcWarehouse(url, properties).write(df, table, mode)
