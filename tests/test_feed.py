@@ -80,3 +80,19 @@ def test_spells_are_maximal_runs(spark):
                                  "load_date date, product_id string")
     got = sorted((r.product_id, str(r.start_date), r.days) for r in feed.stockout_spells(recs).collect())
     assert got == [("7", "2024-01-01", 3), ("7", "2024-01-05", 1), ("7", "2024-01-07", 2), ("8", "2024-01-02", 1)]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_sales_overlap_matches_reference(spark, request, folder):
+    from tests.oracle import duck
+    tables_dir = request.getfixturevalue(folder)
+    rows = [r.asDict() for r in feed.read_responses(spark, tables_dir).collect()]
+    reported = {(load_date, key) for load_date, key, *_ in ref.records(rows)}
+    daily = duck(tables_dir).sql("""
+        SELECT order_date, product_id, count(*) AS lines, coalesce(sum(quantity), 0) AS units
+        FROM (SELECT DISTINCT * FROM purchases
+              WHERE NOT (order_id IS NULL AND product_id IS NULL AND client_id IS NULL AND store_id IS NULL
+                         AND quantity IS NULL AND order_date IS NULL AND recorded_at IS NULL))
+        WHERE product_id IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2""").fetchall()
+    exp = Counter((d, p, n, int(u)) for d, p, n, u in daily if (d, str(p)) in reported)
+    assert Counter(map(tuple, feed.stockout_sales_overlap_job(spark, tables_dir).collect())) == exp
