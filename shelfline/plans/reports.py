@@ -223,14 +223,22 @@ SELECT department_id, CAST(rank AS INTEGER) AS rank, product_id, units, lines FR
 # -- shopper_summary --------------------------------------------------------
 
 def shopper_summary(lines: DataFrame) -> DataFrame:
-    """Per shopper: orders, lines, units, first and last order day, stores visited."""
-    return (lines.where(F.col("client_id").isNotNull())
-                 .groupBy("client_id")
-                 .agg(F.countDistinct("order_id").alias("orders"),
-                      F.count(F.lit(1)).alias("lines"), units().alias("units"),
-                      F.min("order_date").alias("first_order_date"),
-                      F.max("order_date").alias("last_order_date"),
-                      F.countDistinct("store_id").alias("stores")))
+    """Per shopper: orders, lines, units, first and last order day, stores visited.
+
+    Lines are first reduced to one row per (shopper, order, store), about one
+    row per order; the two distinct counts then run over that instead of
+    expanding every line twice.
+    """
+    per_order = (lines.where(F.col("client_id").isNotNull())
+                      .groupBy("client_id", "order_id", "store_id")
+                      .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"),
+                           F.min("order_date").alias("first"), F.max("order_date").alias("last")))
+    return (per_order.groupBy("client_id")
+                     .agg(F.countDistinct("order_id").alias("orders"),
+                          F.sum("lines").alias("lines"), units("units").alias("units"),
+                          F.min("first").alias("first_order_date"),
+                          F.max("last").alias("last_order_date"),
+                          F.countDistinct("store_id").alias("stores")))
 
 
 def shopper_summary_job(spark, tables_dir):
@@ -346,11 +354,17 @@ FROM v JOIN f USING (client_id) GROUP BY order_date
 # -- store_sales_summary ----------------------------------------------------
 
 def store_sales_summary(lines: DataFrame) -> DataFrame:
-    """Per store (null is a group): lines, units, orders, shoppers, share of all lines."""
-    per_store = (lines.groupBy("store_id")
-                      .agg(F.count(F.lit(1)).alias("lines"), units().alias("units"),
-                           F.countDistinct("order_id").alias("orders"),
-                           F.countDistinct("client_id").alias("shoppers")))
+    """Per store (null is a group): lines, units, orders, shoppers, share of all lines.
+
+    Lines are first reduced to one row per (store, order, shopper), so the
+    two distinct counts run over orders rather than lines.
+    """
+    per_order = (lines.groupBy("store_id", "order_id", "client_id")
+                      .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units")))
+    per_store = (per_order.groupBy("store_id")
+                          .agg(F.sum("lines").alias("lines"), units("units").alias("units"),
+                               F.countDistinct("order_id").alias("orders"),
+                               F.countDistinct("client_id").alias("shoppers")))
     total = per_store.select(F.sum("lines")).scalar()
     return per_store.withColumn("share", F.col("lines") / total)
 
