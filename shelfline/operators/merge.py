@@ -2,14 +2,15 @@
 
 A merge target is a Parquet directory partitioned by a hash bucket of its
 key.  Merging a batch rewrites only the buckets the batch touches: their
-current rows are read, combined with the batch, staged, and the staged
-buckets replace the old ones by dynamic partition overwrite.  Staging is
-needed because a plan may not overwrite files it is reading.
+current rows are read, combined with the batch and written back with
+dynamic partition overwrite.  Spark writes the new buckets to a staging
+folder and swaps them in only when every task has finished, so a lost
+executor retries its task against the untouched old files, and a failed
+job leaves the table as it was.
 """
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 from collections.abc import Callable, Sequence
 
@@ -28,7 +29,7 @@ def bucket_of(keys: Sequence[str], buckets: int):
 
 def merge_into(spark: SparkSession, target: str, batch: DataFrame, keys: Sequence[str],
                combine: Callable[[DataFrame, DataFrame], DataFrame], buckets: int = 64,
-               staging_root: str | None = None, touched: list[int] | None = None) -> None:
+               touched: list[int] | None = None) -> None:
     """Merge ``batch`` into the bucketed Parquet table at ``target``.
 
     ``combine(current, batch)`` returns the new rows of the touched buckets.
@@ -46,10 +47,8 @@ def merge_into(spark: SparkSession, target: str, batch: DataFrame, keys: Sequenc
     else:
         current = spark.createDataFrame([], batch.schema)
     merged = combine(current, batch).select(*columns).withColumn(BUCKET, bucket_of(keys, buckets))
-    staging = f"{(staging_root or target).rstrip('/')}_staging/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
-          .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(target))
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy(BUCKET).parquet(target))
 
 
 def touched_buckets(df: DataFrame, batch_col, keys: Sequence[str], buckets: int) -> dict:
