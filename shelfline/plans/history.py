@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from shelfline.config import spec
+from shelfline.operators.joins import bounded_broadcast
 from shelfline.sources import lake
 
 
@@ -30,13 +31,14 @@ def version_history(snapshots: DataFrame, key: str, date_col: str = "load_date")
     attrs = [c for c in snapshots.columns if c not in (key, date_col)]
     dates = snapshots.select(date_col).distinct()
     seq = Window.orderBy(date_col)
-    # Snapshot dates are few (one per day), so numbering them is a small job.
+    # Snapshot dates are few (one per day), so numbering them is a small job
+    # and the numbered dates are broadcast once their count is checked.
     numbered = dates.withColumn("_n", F.row_number().over(seq)).withColumn(
         "_next", F.lead(date_col).over(seq))
     rows = (snapshots.where(F.col(key).isNotNull())
                      .select(key, F.to_json(F.struct(*attrs), {"ignoreNullFields": "false"}).alias("attributes"),
                              date_col).distinct()
-                     .join(F.broadcast(numbered), date_col))
+                     .join(bounded_broadcast(numbered), date_col))
     run = Window.partitionBy(key, "attributes").orderBy("_n")
     runs = rows.withColumn("_run", F.col("_n") - F.row_number().over(run))
     last_n = numbered.select(F.max("_n")).scalar()
