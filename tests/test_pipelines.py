@@ -63,3 +63,28 @@ def test_incremental_load_resumes_after_stop(spark, odd):
     pipelines.incremental_load(spark, p, target, "recorded_at", stop_after=3)
     out = pipelines.incremental_load(spark, p, target, "recorded_at")
     assert Counter(map(tuple, out.select(*p.columns).collect())) == Counter(map(tuple, silver_lines(p).collect()))
+
+
+def test_utc_day_range_keeps_whole_utc_days_in_any_session_zone(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    # Instants on both sides of the UTC midnights around 2024-03-05.
+    micros = [
+        ("before", 1709596799999999),  # 2024-03-04 23:59:59.999999 UTC
+        ("start", 1709596800000000),   # 2024-03-05 00:00:00 UTC
+        ("late", 1709683199999999),    # 2024-03-05 23:59:59.999999 UTC
+        ("next", 1709683200000000),    # 2024-03-06 00:00:00 UTC
+        ("none", None),
+    ]
+    rows = spark.createDataFrame(micros, "label string, us long").select(
+        "label", F.timestamp_micros("us").alias("ts"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for session_zone in ["UTC", "America/New_York", "Asia/Kolkata"]:
+            spark.conf.set("spark.sql.session.timeZone", session_zone)
+            got = {r.label for r in rows.where(pipelines.utc_day_range("ts", dt.date(2024, 3, 5))).collect()}
+            assert got == {"start", "late"}, session_zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
