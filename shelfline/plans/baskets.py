@@ -67,9 +67,12 @@ def approx_quantity_quantiles_job(spark, tables_dir):
     return approx_quantiles(lines, "department_id", "quantity", [0.5, 0.9], ["p50", "p90"])
 
 
+HEAVY_HITTER_SHARE = 0.01
+
+
 def heavy_hitter_products_job(spark, tables_dir):
     """Products accounting for at least 1% of order lines."""
-    return heavy_hitters(lines_of(spark, tables_dir), "product_id", 0.01)
+    return heavy_hitters(lines_of(spark, tables_dir), "product_id", HEAVY_HITTER_SHARE)
 
 
 SAMPLE_FRACTION = 0.01
@@ -130,3 +133,11 @@ SELECT r.antecedent, r.consequent, r.freq_s / (SELECT b FROM nb) AS support,
 FROM r JOIN fi a ON a.items = r.antecedent JOIN fi one ON one.items = [r.consequent]
 WHERE r.freq_s / a.freq >= 0.1
 """
+
+# Exact line counts of products holding at least 1% of the silver lines with a product.
+HEAVY_HITTER_PRODUCTS_SQL = f"""
+WITH {_BASKETS_SQL},
+c AS (SELECT product_id, count(*) AS n FROM silver_lines WHERE product_id IS NOT NULL GROUP BY 1)
+SELECT product_id, CAST(n AS DOUBLE) AS est_lines FROM c
+WHERE n >= 0.01 * (SELECT sum(n) FROM c)
+"""

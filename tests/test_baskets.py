@@ -10,7 +10,8 @@ from shelfline.plans import baskets, reports
 from tests.oracle import assert_matches_sql
 
 
-@pytest.mark.parametrize("name", ["product_pairs", "frequent_itemsets", "association_rules"])
+@pytest.mark.parametrize("name", ["product_pairs", "frequent_itemsets", "association_rules",
+                                  "heavy_hitter_products"])
 def test_itemsets_match_sql(spark, sf001, name):
     df = getattr(baskets, f"{name}_job")(spark, sf001)
     assert_matches_sql(df, sf001, getattr(baskets, f"{name.upper()}_SQL"))
