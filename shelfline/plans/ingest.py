@@ -109,3 +109,7 @@ def land_dates(df: DataFrame, lake_root: str, table: str, load_dates) -> int:
         for d in dates:
             lake.replace_load_date(df.limit(0), lake_root, table, d)
     return rows
+# One row per database table: its whole source row count, landed under 2024-03-31.
+INGEST_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t.name}' AS table_name, DATE '2024-03-31' AS load_date, count(*) AS row_count FROM {t.name}"
+    for t in DATABASE_TABLES)

@@ -74,3 +74,9 @@ def test_land_dates_many_at_once(spark, odd):
                           ["2024-01-01", "2024-01-02", "2024-01-03"])
     for d in ["2024-01-01", "2024-01-02", "2024-01-03"]:
         assert ingest.read_landed(spark, root, "stores", d).count() == n
+
+
+def test_ingest_tables_counts_every_source_row(spark, odd):
+    # Repeated and all-null rows of the odd tables are landed and counted too.
+    df = ingest.ingest_tables_job(spark, odd)
+    assert_matches_sql(df, odd, ingest.INGEST_TABLES_SQL)
