@@ -17,16 +17,17 @@ def _both_directions(edges: DataFrame, src: str, dst: str) -> DataFrame:
     return fwd.unionByName(back)
 
 
-def connected_components(edges: DataFrame, src: str, dst: str, vertex: str = "vertex",
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, src: str, dst: str, vertex: str = "vertex") -> DataFrame:
     """Label every vertex with the least vertex id in its connected component.
 
     Min-label propagation: each round a vertex takes the least label among
-    itself and its neighbours; it stops when no label changes.
+    itself and its neighbours; it stops when no label changes.  Labels only
+    decrease, so it stops after at most the largest component diameter plus
+    one rounds; every round's labels are checkpointed to cut the lineage.
     """
     links = _both_directions(edges, src, dst).checkpoint()
     labels = links.select(F.col("src").alias("v")).distinct().withColumn("label", F.col("v")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = links.join(labels, links.src == labels.v).select(F.col("dst").alias("v"), "label")
         new = (labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label"))
                      .checkpoint())
@@ -35,8 +36,6 @@ def connected_components(edges: DataFrame, src: str, dst: str, vertex: str = "ve
         labels = new
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     return labels.select(F.col("v").alias(vertex), F.col("label").alias("component"))
 
 

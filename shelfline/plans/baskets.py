@@ -103,6 +103,15 @@ GROUP BY 1, 2
 HAVING count(*) >= greatest(5, ceil(0.001 * (SELECT b FROM nb)))
 """
 
+# Components as reachability over the pair edges, labelled by their least product id.
+PRODUCT_COMPONENTS_SQL = f"""
+WITH RECURSIVE p AS ({PRODUCT_PAIRS_SQL}),
+e AS (SELECT product_a AS a, product_b AS b FROM p UNION ALL SELECT product_b, product_a FROM p),
+reach(v, c) AS (SELECT DISTINCT a, a FROM e
+                UNION SELECT e.b, reach.c FROM reach JOIN e ON e.a = reach.v)
+SELECT v AS product_id, min(c) AS component FROM reach GROUP BY v
+"""
+
 FREQUENT_ITEMSETS_SQL = f"""
 WITH {_BASKETS_SQL},
 m AS (SELECT greatest(5, ceil(0.002 * b)) AS m FROM nb),

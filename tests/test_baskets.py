@@ -11,7 +11,7 @@ from tests.oracle import assert_matches_sql
 
 
 @pytest.mark.parametrize("name", ["product_pairs", "frequent_itemsets", "association_rules",
-                                  "heavy_hitter_products"])
+                                  "heavy_hitter_products", "product_components"])
 def test_itemsets_match_sql(spark, sf001, name):
     df = getattr(baskets, f"{name}_job")(spark, sf001)
     assert_matches_sql(df, sf001, getattr(baskets, f"{name.upper()}_SQL"))
