@@ -10,11 +10,13 @@ from shelfline.plans import baskets, reports
 from tests.oracle import assert_matches_sql
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("name", ["product_pairs", "frequent_itemsets", "association_rules",
                                   "heavy_hitter_products", "product_components"])
-def test_itemsets_match_sql(spark, sf001, name):
-    df = getattr(baskets, f"{name}_job")(spark, sf001)
-    assert_matches_sql(df, sf001, getattr(baskets, f"{name.upper()}_SQL"))
+def test_itemsets_match_sql(spark, request, name, folder):
+    tables_dir = request.getfixturevalue(folder)
+    df = getattr(baskets, f"{name}_job")(spark, tables_dir)
+    assert_matches_sql(df, tables_dir, getattr(baskets, f"{name.upper()}_SQL"))
 
 
 def test_components_match_union_find(spark):
