@@ -13,6 +13,7 @@ from __future__ import annotations
 import itertools
 import math
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -126,41 +127,39 @@ class ToxicityGrammar:
 def learn_stems(sample: list[tuple[str, int]], shortest: int = 4, longest: int = 10) -> frozenset[str]:
     """Word beginnings whose share of toxic texts chance does not explain.
 
-    A beginning counts once for each text and once for each pair of
-    neighbouring words it stands between, whichever is less, so it gains no
-    weight from copies of one passage or from repetition in one text.  The
-    binomial tail of its count in toxic texts is compared with the number of
-    beginnings tried, and at most one place in twenty may be in a clean text.
+    The binomial tail of a beginning's count in toxic texts is compared with
+    the number of beginnings tried, and at most one text in twenty that hold it
+    may be clean.  What passes is counted again by the pairs of neighbouring
+    words it stands between, so that copies of one passage lend it no weight.
     """
-    places: tuple[dict[str, tuple[set, set]], dict[str, tuple[set, set]]] = ({}, {})
-    size = [0, 0]
-    for number, (text, y) in enumerate(sample):
-        words = ["", *WORD.findall(text.lower()), ""]
-        seen = places[y]
-        for left, word, right in zip(words, words[1:], words[2:]):
-            if len(word) >= shortest:
-                around = hash((left, right))
-                for n in range(shortest, min(len(word), longest) + 1):
-                    at = seen.get(word[:n])
-                    if at is None:
-                        at = seen[word[:n]] = (set(), set())
-                    at[0].add(around)
-                    at[1].add(number)
-        size[y] += len(words) - 2
+    toxic, clean, size = Counter(), Counter(), [0, 0]
+    for text, y in sorted(sample, key=lambda row: -row[1]):
+        words = WORD.findall(text.lower())
+        size[y] += len(words)
+        starts = {w[:n] for w in set(words) for n in range(shortest, min(len(w), longest) + 1)}
+        if y:
+            toxic.update(starts)
+        else:
+            clean.update(s for s in starts if s in toxic)
     if not size[0] or not size[1]:
         return frozenset()
-    clean, toxic = ({s: min(map(len, at)) for s, at in seen.items()} for seen in places)
-    share = size[1] / sum(size)
-    bar = math.log(1e-3 / max(1, len(toxic)))
-    kept = set()
-    for s, k in toxic.items():
-        n = k + clean.get(s, 0)
-        if n > 20 * k / 19:
-            continue
+    share, tried = size[1] / sum(size), len(toxic)
+
+    def telling(k: int, other: int) -> bool:
+        n = k + other
         tail = (math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1)
                 + k * math.log(share) + (n - k) * math.log1p(-share))
-        if tail < bar:
-            kept.add(s)
+        return n <= 20 * k / 19 and tail < math.log(1e-3 / tried)
+
+    kept = {s for s, k in toxic.items() if telling(k, clean[s])}
+    places: dict[str, set] = {s: set() for s in kept}
+    for text, y in sample:
+        words = ["", *WORD.findall(text.lower()), ""]
+        for left, word, right in zip(words, words[1:], words[2:]) if y else ():
+            for n in range(shortest, min(len(word), longest) + 1):
+                if word[:n] in kept:
+                    places[word[:n]].add((left, right))
+    kept = {s for s in kept if telling(min(toxic[s], len(places[s])), clean[s])}
     return frozenset(_longest_shared(s, toxic, longest) for s in kept
                      if not any(s[:n] in kept for n in range(shortest, len(s))))
 
