@@ -28,7 +28,9 @@ from pyspark.sql import functions as F
 from shelfline.operators.graph import connected_components
 from shelfline.session import checkpoint_root, scratch_dir, table_path
 
-SKETCH_WORDS = 16  # 64-bit words of the narrow sketch
+# 64-bit words of the sketch that goes with each candidate, and of the one built where whole sets are compared.
+SKETCH_WORDS = 16
+WIDE_SKETCH_WORDS = 128
 TILE_SETS = 2048
 TILE_SHINGLES = 2_000_000
 MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -45,6 +47,10 @@ class Similarity:
     def linked(self, common, total):
         return self.whole * common >= self.part * total
 
+    def sizes_fit(self, a, b):
+        """Whether sets of these sizes can be linked at all."""
+        return self.linked(np.minimum(a, b), np.maximum(a, b))
+
     def most_different(self, sizes):
         """The most shingles in which two linked sets differ, from the sum of their sizes."""
         return sizes * (self.whole - self.part) // (self.whole + self.part)
@@ -96,7 +102,7 @@ def segment_keys(shingles: np.ndarray, similarity: Similarity) -> np.ndarray:
         most = int(similarity.most_different(2 * (high - 1)))
         if not most:
             continue  # sets so small are linked only if they are equal
-        spare = 1 + (most + 1) // 7
+        spare = 1 + (most + 1) // 10
         segments = most + 1 + spare
         places = mix(shingles + np.uint64(band))
         segment = (places >> np.uint64(32)) % np.uint64(segments)
@@ -117,9 +123,9 @@ def segment_keys(shingles: np.ndarray, similarity: Similarity) -> np.ndarray:
     return np.concatenate(keys) if keys else np.zeros(0, dtype=np.uint64)
 
 
-def narrow_sketch(shingles: np.ndarray) -> np.ndarray:
+def narrow_sketch(shingles: np.ndarray, words: int = SKETCH_WORDS) -> np.ndarray:
     """Parity bits of a set: the bits of two sets differ in at most as many places as the sets."""
-    bits = np.bincount((shingles % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    bits = np.bincount((shingles % np.uint64(64 * words)).astype(np.int64), minlength=64 * words) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.uint64)
 
 
@@ -210,12 +216,20 @@ def spanning_links(ids: np.ndarray, near: Callable) -> list[tuple[int, int]]:
     return links
 
 
+def may_link(i: int, rest: np.ndarray, sizes: np.ndarray, bits: np.ndarray, similarity: Similarity) -> np.ndarray:
+    """Whether sizes and sketches leave a link between set ``i`` and each of ``rest`` possible."""
+    out = similarity.sizes_fit(sizes[rest], sizes[i])
+    near = rest[out]
+    apart = np.bitwise_count(bits[near] ^ bits[i]).sum(axis=1, dtype=np.int64)
+    out[out] = apart <= similarity.most_different(sizes[near] + sizes[i])
+    return out
+
+
 def _sketch_links(similarity: Similarity):
     def link(rows: pa.RecordBatch) -> list[tuple[int, int]]:
         ids, sizes = rows[2].to_numpy(), rows[3].to_numpy()
         bits = np.frombuffer(b"".join(rows[4].to_pylist()), dtype=np.uint64).reshape(-1, SKETCH_WORDS)
-        return spanning_links(ids, lambda i, rest: np.bitwise_count(bits[rest] ^ bits[i]).sum(axis=1, dtype=np.int64)
-                              <= similarity.most_different(sizes[rest] + sizes[i]))
+        return spanning_links(ids, lambda i, rest: may_link(i, rest, sizes, bits, similarity))
 
     return link
 
@@ -225,14 +239,13 @@ def _exact_links(similarity: Similarity):
         ids = rows[2].to_numpy()
         sets = [shingle_set(words, similarity.width) for words in _lists(rows[3])]
         sizes = np.array([len(s) for s in sets])
-        bits = np.stack([narrow_sketch(s) for s in sets])
+        bits = np.stack([narrow_sketch(s, WIDE_SKETCH_WORDS) for s in sets])
 
         def near(i: int, rest: np.ndarray) -> np.ndarray:
-            maybe = np.bitwise_count(bits[rest] ^ bits[i]).sum(axis=1, dtype=np.int64) <= similarity.most_different(sizes[rest] + sizes[i])
+            maybe = may_link(i, rest, sizes, bits, similarity)
             for j in np.flatnonzero(maybe):
                 other = sets[rest[j]]
-                at = np.searchsorted(sets[i], other)
-                at[at == len(sets[i])] = 0
+                at = np.minimum(np.searchsorted(sets[i], other), len(sets[i]) - 1)
                 common = int((sets[i][at] == other).sum())
                 maybe[j] = similarity.linked(common, len(sets[i]) + len(other) - common)
             return maybe
@@ -262,7 +275,8 @@ def near_copies(documents: DataFrame, similarity: Similarity = Similarity()) ->
     distinct = sets.where("size > 0 AND doc_id IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("id"))
     first = sets.select("doc_id", "digest", "size", "sketch", "keys").join(
         distinct, (sets.digest == distinct.digest) & (sets.doc_id == distinct.id)).select("id", "size", "sketch", "keys")
-    keys = first.select("id", F.explode("keys").alias("key"))
+    # Counted and joined from one exchange; a key's rows are two numbers each and are only streamed through.
+    keys = first.select("id", F.explode("keys").alias("key")).repartition("key")
     shared = keys.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("who")).where("n > 1")
     # Segments on which exactly the same sets agree bring up the same candidates; one of them is enough.
     shared = shared.groupBy("n", "who").agg(F.min("key").alias("key"))
