@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.llm.tables import without_ids
 from shelfline.session import table_path
 
 EDITS_PER_CHARS = 20
@@ -157,6 +158,11 @@ def _finder(matcher: ItemMatcher):
     return run
 
 
+def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Drop the documents that hold a benchmark item, exactly or with few edits; rows without id stay."""
+    return without_ids(documents, find_leaks(documents, benchmark).where("doc_id IS NOT NULL").select("doc_id"))
+
+
 def leaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the benchmark items that documents contain."""
     return find_leaks(spark.read.parquet(table_path(tables_dir, "documents")),

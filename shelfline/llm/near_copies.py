@@ -25,8 +25,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.llm.tables import without_ids, written
 from shelfline.operators.graph import connected_components
-from shelfline.session import checkpoint_root, scratch_dir, table_path
+from shelfline.session import checkpoint_root, table_path
 
 # 64-bit words of the sketch that goes with each candidate, and of the one built where whole sets are compared.
 SKETCH_WORDS = 16
@@ -266,39 +267,45 @@ def near_copies(documents: DataFrame, similarity: Similarity = Similarity()) ->
     spark = documents.sparkSession
     checkpoint_root(spark)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    path = scratch_dir(spark, "near-copies")
-    texts.select("doc_id", word_hashes(F.col("text")).alias("words")).mapInArrow(
-        _describe(similarity), "doc_id long, size long, digest binary, sketch binary, keys array<long>",
-    ).write.parquet(f"{path}/sets")
-    sets = spark.read.parquet(f"{path}/sets")
-
-    distinct = sets.where("size > 0 AND doc_id IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("id"))
-    first = sets.select("doc_id", "digest", "size", "sketch", "keys").join(
-        distinct, (sets.digest == distinct.digest) & (sets.doc_id == distinct.id)).select("id", "size", "sketch", "keys")
+    sets = written(texts.select("doc_id", word_hashes(F.col("text")).alias("words")).mapInArrow(
+        _describe(similarity), "doc_id long, size long, digest binary, sketch binary, keys array<long>"), "sets")
+
+    named = sets.where("size > 0 AND doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), "size", "digest", "sketch", "keys")
+    distinct = named.groupBy("digest").agg(F.min("id").alias("first"))
+    first = without_ids(named, named.join(distinct, "digest").where("id > first").select("id"), "id")
+    about = first.select("id", "size", "sketch").dropDuplicates(["id"])
     # Counted and joined from one exchange; a key's rows are two numbers each and are only streamed through.
-    keys = first.select("id", F.explode("keys").alias("key")).repartition("key")
+    keys = (first.select("id", F.explode("keys").alias("key")).where("id IS NOT NULL AND key IS NOT NULL").repartition("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("who")).where("n > 1")
     # Segments on which exactly the same sets agree bring up the same candidates; one of them is enough.
     shared = shared.groupBy("n", "who").agg(F.min("key").alias("key"))
     blocks = F.ceil(F.col("n") / TILE_SETS)
     met = (keys.join(shared, "key").select("key", "id", F.explode(tiles(F.col("id"), blocks)).alias("tile"))
-           .join(first.select("id", "size", "sketch"), "id")
+           .join(about, "id")
            .select(F.col("key").alias("group"), "tile", "id", "size", "sketch"))
     candidates = by_group(met, _sketch_links(similarity)).distinct()
     groups = connected_components(candidates, "a", "b", "id").withColumnRenamed("component", "group")
 
-    weight = (groups.join(first.select("id", "size"), "id").groupBy("group").agg(F.sum("size").alias("n"), F.count("*").alias("m")))
+    weight = groups.join(about, "id").groupBy("group").agg(F.sum("size").alias("n"), F.count("*").alias("m"))
     blocks = F.greatest(F.ceil(F.col("n") / TILE_SHINGLES), F.ceil(F.col("m") / TILE_SETS))
     placed = groups.join(weight, "group").select("id", "group", F.explode(tiles(F.col("id"), blocks)).alias("tile"))
-    compared = (texts.join(placed, texts.doc_id == placed.id)
+    members = written(groups.select("id").orderBy("id"), "members")
+    compared = (texts.join(members, texts.doc_id == members.id, "left_semi").join(placed, F.col("doc_id") == placed.id)
                 .select("group", "tile", "id", word_hashes(F.col("text")).alias("words")))
     classes = connected_components(by_group(compared, _exact_links(similarity)), "a", "b", "id")
 
-    named = distinct.join(classes, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
-    return sets.select("doc_id", "size", "digest").join(named, "digest", "left").select(
+    classed = distinct.join(classes, distinct["first"] == classes.id, "left").select(
+        "digest", F.coalesce("component", "first").alias("component"))
+    return sets.select("doc_id", "size", "digest").join(classed, "digest", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def drop_near_copies(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Keep the document with the smallest id of every class of near copies; rows without id stay."""
+    classes = near_copies(documents, similarity)
+    return without_ids(documents, classes.where("component_id < doc_id").select("doc_id"))
+
+
 def near_copies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classes of documents that share nine tenths of their three-word shingles."""
     return near_copies(spark.read.parquet(table_path(tables_dir, "documents")), Similarity(width=3, part=90, whole=100))
