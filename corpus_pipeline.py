@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm.credentials import mask_credentials
-from shelfline.llm.decontamination import find_leaks
+from shelfline.llm.decontamination import drop_leaks
 from shelfline.llm.labelled import labelled_sample
-from shelfline.llm.near_copies import Similarity, near_copies
+from shelfline.llm.near_copies import drop_near_copies
 from shelfline.llm.pieces import encode_documents
 from shelfline.llm.toxicity import fit_toxicity, toxicity_score
 from shelfline.session import scratch_dir, table_path
@@ -29,14 +29,12 @@ def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every class of near copies."""
-    spare = near_copies(docs, Similarity()).where("component_id < doc_id").select("doc_id")
-    return docs.join(spare, "doc_id", "left_anti").select(docs.columns)
+    return drop_near_copies(docs)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, exactly or with few edits."""
-    leaks = find_leaks(docs, spark.read.parquet(table_path(tables_dir, "benchmark")))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return drop_leaks(docs, spark.read.parquet(table_path(tables_dir, "benchmark")))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
