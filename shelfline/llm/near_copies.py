@@ -172,8 +172,12 @@ def tiles(member: Column, blocks: Column) -> Column:
                        lambda j: (F.least(own, j) * blocks + F.greatest(own, j)).cast("long"))
 
 
-def by_group(frame: DataFrame, link: Callable) -> DataFrame:
-    """Apply ``link`` to the rows of each (group, tile), which it gets as column arrays; returns its (a, b) links."""
+def by_group(frame: DataFrame, link: Callable, *columns: Column) -> DataFrame:
+    """Apply ``link`` to the rows of each (group, tile) and write the (a, b) links it returns.
+
+    ``link`` gets ``group``, ``tile`` and the given columns, which are computed
+    after the rows have been brought together.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -200,7 +204,8 @@ def by_group(frame: DataFrame, link: Callable) -> DataFrame:
         if held:
             yield links(pa.Table.from_batches(held).combine_chunks().to_batches()[0])
 
-    return (frame.repartition("group", "tile").sortWithinPartitions("group", "tile").mapInArrow(run, "a long, b long"))
+    met = frame.repartition("group", "tile").sortWithinPartitions("group", "tile").select("group", "tile", *columns)
+    return written(met.mapInArrow(run, "a long, b long").distinct(), "links")
 
 
 def spanning_links(ids: np.ndarray, near: Callable) -> list[tuple[int, int]]:
@@ -283,7 +288,7 @@ def near_copies(documents: DataFrame, similarity: Similarity = Similarity()) ->
     met = (keys.join(shared, "key").select("key", "id", F.explode(tiles(F.col("id"), blocks)).alias("tile"))
            .join(about, "id")
            .select(F.col("key").alias("group"), "tile", "id", "size", "sketch"))
-    candidates = by_group(met, _sketch_links(similarity)).distinct()
+    candidates = by_group(met, _sketch_links(similarity), *map(F.col, ("id", "size", "sketch")))
     groups = connected_components(candidates, "a", "b", "id").withColumnRenamed("component", "group")
 
     weight = groups.join(about, "id").groupBy("group").agg(F.sum("size").alias("n"), F.count("*").alias("m"))
@@ -291,8 +296,9 @@ def near_copies(documents: DataFrame, similarity: Similarity = Similarity()) ->
     placed = groups.join(weight, "group").select("id", "group", F.explode(tiles(F.col("id"), blocks)).alias("tile"))
     members = written(groups.select("id").orderBy("id"), "members")
     compared = (texts.join(members, texts.doc_id == members.id, "left_semi").join(placed, F.col("doc_id") == placed.id)
-                .select("group", "tile", "id", word_hashes(F.col("text")).alias("words")))
-    classes = connected_components(by_group(compared, _exact_links(similarity)), "a", "b", "id")
+                .select("group", "tile", "id", "text"))
+    links = by_group(compared, _exact_links(similarity), F.col("id"), word_hashes(F.col("text")).alias("words"))
+    classes = connected_components(links, "a", "b", "id")
 
     classed = distinct.join(classes, distinct["first"] == classes.id, "left").select(
         "digest", F.coalesce("component", "first").alias("component"))
