@@ -29,8 +29,7 @@ from shelfline.llm.tables import without_ids, written
 from shelfline.operators.graph import connected_components
 from shelfline.session import checkpoint_root, table_path
 
-# 64-bit words of the sketch that goes with each candidate, and of the one built where whole sets are compared.
-SKETCH_WORDS = 16
+# 64-bit words of the sketch that is built where whole sets are compared.
 WIDE_SKETCH_WORDS = 128
 TILE_SETS = 2048
 TILE_SHINGLES = 2_000_000
@@ -124,7 +123,12 @@ def segment_keys(shingles: np.ndarray, similarity: Similarity) -> np.ndarray:
     return np.concatenate(keys) if keys else np.zeros(0, dtype=np.uint64)
 
 
-def narrow_sketch(shingles: np.ndarray, words: int = SKETCH_WORDS) -> np.ndarray:
+def sketch_words(size: int) -> int:
+    """64-bit words of a candidate's sketch: a power of two, with a bit or so for each shingle."""
+    return max(4, 1 << int(0.6 * size / 64).bit_length())
+
+
+def narrow_sketch(shingles: np.ndarray, words: int) -> np.ndarray:
     """Parity bits of a set: the bits of two sets differ in at most as many places as the sets."""
     bits = np.bincount((shingles % np.uint64(64 * words)).astype(np.int64), minlength=64 * words) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.uint64)
@@ -151,7 +155,7 @@ def _describe(similarity: Similarity):
                 sizes.append(len(s))
                 digests.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
                 keys.append(segment_keys(s, similarity) if len(s) else s)
-                sketches.append(narrow_sketch(s).tobytes())
+                sketches.append(narrow_sketch(s, sketch_words(len(s))).tobytes())
             offsets = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             flat = np.concatenate(keys).view(np.int64) if keys else np.zeros(0, dtype=np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -231,11 +235,33 @@ def may_link(i: int, rest: np.ndarray, sizes: np.ndarray, bits: np.ndarray, simi
     return out
 
 
+def fold(sketch: np.ndarray, words: int) -> np.ndarray:
+    """The sketch of the same set with fewer words."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, words), axis=0)
+
+
 def _sketch_links(similarity: Similarity):
     def link(rows: pa.RecordBatch) -> list[tuple[int, int]]:
         ids, sizes = rows[2].to_numpy(), rows[3].to_numpy()
-        bits = np.frombuffer(b"".join(rows[4].to_pylist()), dtype=np.uint64).reshape(-1, SKETCH_WORDS)
-        return spanning_links(ids, lambda i, rest: may_link(i, rest, sizes, bits, similarity))
+        raw = rows[4].to_pylist()
+        words = np.array([len(r) // 8 for r in raw])
+        if words.min() == words.max():
+            bits = np.frombuffer(b"".join(raw), dtype=np.uint64).reshape(len(raw), -1)
+            return spanning_links(ids, lambda i, rest: may_link(i, rest, sizes, bits, similarity))
+        # Two sketches are compared at the width of the narrower one.
+        at_width = {}
+        for w in np.unique(words).tolist():
+            at_width[w] = np.stack([fold(np.frombuffer(r, dtype=np.uint64), w) if len(r) >= 8 * w else np.zeros(w, np.uint64)
+                                    for r in raw])
+
+        def near(i: int, rest: np.ndarray) -> np.ndarray:
+            out = np.zeros(len(rest), dtype=bool)
+            width = np.minimum(words[rest], words[i])
+            for w in np.unique(width).tolist():
+                out[width == w] = may_link(i, rest[width == w], sizes, at_width[w], similarity)
+            return out
+
+        return spanning_links(ids, near)
 
     return link
 
