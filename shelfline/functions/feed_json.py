@@ -24,9 +24,28 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strict_json(body) -> Column:
+    """The one JSON value a body consists of, as a variant; null for anything else.
+
+    The lenient JSON functions accept text after a value and single quotes.
+    Inside brackets the strict parser takes a body for one element only if it
+    is exactly one value.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(body), F.lit("]")))
+    values = F.try_variant_get(wrapped, "$", "array<variant>")
+    return F.when(F.size(values) == 1, F.element_at(values, 1))
+
+
 def json_elements(body) -> Column:
     """The elements of a JSON array body as JSON text; null unless the body is an array."""
-    return F.from_json(_col(body), "array<string>")
+    is_array = F.startswith(F.schema_of_variant(strict_json(body)), F.lit("ARRAY"))
+    return F.when(is_array, F.from_json(_col(body), "array<string>"))
+
+
+def has_odd_element(body) -> Column:
+    """Whether an array body has an element that is not an object."""
+    values = F.try_variant_get(strict_json(body), "$", "array<variant>")
+    return F.exists(values, lambda e: ~F.coalesce(F.startswith(F.schema_of_variant(e), F.lit("OBJECT")), F.lit(False)))
 
 
 def extract_json_key(element, field: str = "product_id") -> Column:
@@ -64,16 +83,16 @@ def fetch_outcome(auth_status="auth_status", status="status", body="body") -> Co
     return (F.when(_col(auth_status) != 200, "auth_failed")
              .when(_col(status) == 404, "not_found")
              .when(_col(status).isNull() | (_col(status) != 200), "server_error")
-             .when(F.get_json_object(_col(body), "$").isNull(), "invalid_json")
+             .when(strict_json(body).isNull(), "invalid_json")
              .when(elems.isNull(), "not_array")
              .when(F.size(elems) == 0, "empty")
-             .when(bad_key, "missing_key")
+             .when(bad_key | has_odd_element(body), "missing_key")
              .otherwise("ok"))
 
 
 def element_count(body="body") -> Column:
     """Array length of the body, null when it is not an array."""
-    return F.json_array_length(_col(body))
+    return F.size(json_elements(body))
 
 
 def distinct_key_count(body="body") -> Column:

@@ -16,7 +16,6 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.joins import bounded_broadcast
 
 
 def basket_items(lines: DataFrame, basket: str = "order_id", item: str = "product_id") -> DataFrame:
@@ -43,7 +42,7 @@ def frequent_itemsets(lines: DataFrame, share: float, max_size: int = 3,
     n_baskets = lines.where(F.col(basket).isNotNull()).select(basket).distinct().count()
     m = min_count(n_baskets, share)
     singles = pairs.groupBy(item).agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= m)
-    keep = bounded_broadcast(singles.select(item))
+    keep = singles.select(item)
     baskets = (pairs.join(keep, item, "left_semi").groupBy(basket)
                     .agg(F.collect_set(item).alias("items"))
                     .persist(StorageLevel.MEMORY_AND_DISK))

@@ -1,8 +1,8 @@
 """Joining order lines to their reference data.
 
-A side is broadcast only after a bounded count proves it small; otherwise
-the join stays a shuffle join, where adaptive execution splits skewed keys
-(hot stores and staple products) across tasks.
+Joins carry no hints: adaptive execution broadcasts a side whose measured
+size is small, and otherwise splits skewed keys (hot stores and staple
+products) across tasks.
 """
 
 from __future__ import annotations
@@ -10,20 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table, in rows, that is shipped whole to every task.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap on a
-    large input, which then falls back to a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def least_attributes(df: DataFrame, key: str, attributes: list[str]) -> DataFrame:
     """One row per non-null ``key``: each attribute's least non-null value.
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfline.operators.graph import connected_components, weighted_pagerank
 from shelfline.operators.itemsets import association_rules, frequent_itemsets
-from shelfline.operators.joins import bounded_broadcast
 from shelfline.operators.sketches import (
     approx_distinct, approx_quantiles, heavy_hitters, stratified_sample)
 from shelfline.plans.reports import lines_of, product_dim
@@ -62,7 +61,7 @@ def approx_distinct_shoppers_job(spark, tables_dir):
 
 def approx_quantity_quantiles_job(spark, tables_dir):
     """Median and 90th percentile of line quantity per department."""
-    dept = bounded_broadcast(product_dim(spark, tables_dir).select("product_id", "department_id"))
+    dept = product_dim(spark, tables_dir).select("product_id", "department_id")
     lines = lines_of(spark, tables_dir).join(dept, "product_id", "left")
     return approx_quantiles(lines, "department_id", "quantity", [0.5, 0.9], ["p50", "p90"])
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from shelfline.config import spec
-from shelfline.operators.joins import bounded_broadcast
 from shelfline.sources import lake
 
 
@@ -38,7 +37,7 @@ def version_history(snapshots: DataFrame, key: str, date_col: str = "load_date")
     rows = (snapshots.where(F.col(key).isNotNull())
                      .select(key, F.to_json(F.struct(*attrs), {"ignoreNullFields": "false"}).alias("attributes"),
                              date_col).distinct()
-                     .join(bounded_broadcast(numbered), date_col))
+                     .join(numbered, date_col))
     run = Window.partitionBy(key, "attributes").orderBy("_n")
     runs = rows.withColumn("_run", F.col("_n") - F.row_number().over(run))
     last_n = numbered.select(F.max("_n")).scalar()

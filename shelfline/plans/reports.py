@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfline.config import spec
 from shelfline.operators.cleaning import silver_filter, silver_lines
-from shelfline.operators.joins import bounded_broadcast, least_attributes
+from shelfline.operators.joins import least_attributes
 from shelfline.session import table_path
 
 LINE_COLUMNS = spec("purchases").columns
@@ -63,15 +63,15 @@ def names_of(spark: SparkSession, tables_dir: str, table: str, key: str, name: s
 
 def named_product_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     pdim = product_dim(spark, tables_dir)
-    depts = bounded_broadcast(names_of(spark, tables_dir, "departments", "department_id", "department"))
-    aisles = bounded_broadcast(names_of(spark, tables_dir, "aisles", "aisle_id", "aisle"))
+    depts = names_of(spark, tables_dir, "departments", "department_id", "department")
+    aisles = names_of(spark, tables_dir, "aisles", "aisle_id", "aisle")
     return pdim.join(depts, "department_id", "left").join(aisles, "aisle_id", "left")
 
 
 def named_store_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     sdim = store_dim(spark, tables_dir)
-    areas = bounded_broadcast(names_of(spark, tables_dir, "location_areas", "area_id", "area"))
-    types = bounded_broadcast(names_of(spark, tables_dir, "store_types", "store_type_id", "store_type"))
+    areas = names_of(spark, tables_dir, "location_areas", "area_id", "area")
+    types = names_of(spark, tables_dir, "store_types", "store_type_id", "store_type")
     return sdim.join(areas, "area_id", "left").join(types, "store_type_id", "left")
 
 
@@ -79,8 +79,8 @@ def named_store_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrich_purchases(lines: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Each line with its product's and store's ids and names; unresolved lines stay."""
-    out = (lines.join(bounded_broadcast(products), "product_id", "left")
-                .join(bounded_broadcast(stores), "store_id", "left"))
+    out = (lines.join(products, "product_id", "left")
+                .join(stores, "store_id", "left"))
     return out.select(*LINE_COLUMNS, "department_id", "aisle_id", "area_id", "store_type_id",
                       "department", "aisle", "area", "store_type")
 
@@ -132,7 +132,7 @@ LEFT JOIN tn ON tn.store_type_id = s.store_type_id
 
 def daily_units_by_department(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, units and distinct orders per (order_date, department_id)."""
-    dept = bounded_broadcast(products.select("product_id", "department_id"))
+    dept = products.select("product_id", "department_id")
     return (lines.join(dept, "product_id", "left")
                  .groupBy("order_date", "department_id")
                  .agg(F.count(F.lit(1)).alias("lines"), units().alias("units"),
@@ -162,7 +162,7 @@ def units_rollup_area_store_type(lines: DataFrame, stores: DataFrame) -> DataFra
     """
     per_store = lines.groupBy("store_id").agg(F.count(F.lit(1)).alias("lines"),
                                               F.sum("quantity").alias("units"))
-    dims = bounded_broadcast(stores.select("store_id", "area_id", "store_type_id"))
+    dims = stores.select("store_id", "area_id", "store_type_id")
     joined = per_store.join(dims, "store_id", "left")
     rolled = (joined.rollup("area_id", "store_type_id")
                     .agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"),

@@ -74,6 +74,34 @@ def test_feed_jobs_match_reference(spark, request, folder):
     assert len(exploded) == sum(r[4] for r in arrays)
 
 
+def made_up_polls(spark, *bodies, day="2024-01-05", first=1):
+    """Successful polls of one date in order, with bodies made up for the test; a number stands for a failed status."""
+    rows = [(first + i, dt.date.fromisoformat(day), dt.datetime(2024, 1, 6, i), 200, b if isinstance(b, int) else 200,
+             None if isinstance(b, int) else b) for i, b in enumerate(bodies)]
+    return spark.createDataFrame(rows, "fetch_id long, request_date date, fetched_at timestamp, auth_status int, status int, body string")
+
+
+def test_only_strict_json_arrays_of_objects_are_accepted(spark):
+    bodies = ['[{"product_id":1}] trailing', '[{"product_id":1}][{"product_id":2}]', "[{'product_id':1}]",
+              '["{\\"product_id\\":1}"]', '[{"product_id":1}]', "", "[]", '{"product_id":1}', '[{"product_id":1}],[{"product_id":2}]']
+    got = [r.outcome for r in feed.classify_fetches(made_up_polls(spark, *bodies)).orderBy("fetch_id").collect()]
+    assert got == ["invalid_json"] * 3 + ["missing_key", "ok", "invalid_json", "empty", "not_array", "invalid_json"]
+
+
+def test_landing_a_date_again_keeps_other_products_and_reports(spark):
+    root = scratch_dir(spark, "test")
+    land = lambda polls: feed.ingest_feed(spark, polls, root, fail_on_error=False)
+    land(made_up_polls(spark, '[{"product_id":1,"reason":"a"},{"product_id":2,"reason":"a"}]'))
+    land(made_up_polls(spark, 500, first=10))
+    land(made_up_polls(spark, 500, day="2024-01-07", first=20))
+    landing = land(made_up_polls(spark, '[{"product_id":2,"reason":"b"},{"product_id":3,"reason":"b"}]', first=30))
+    assert {(r.product_id, r.reason) for r in landing.records.collect()} == {("1", "a"), ("2", "b"), ("3", "b")}
+    with pytest.raises(feed.FeedFetchError) as err:
+        feed.ingest_feed(spark, made_up_polls(spark, *[500] * 12, day="2024-01-08", first=40), root)
+    assert err.value.count == 12 and len(err.value.failures) == 10
+    assert spark.read.parquet(err.value.report).where("fetch_id = 20").count() == 1
+
+
 def test_spells_are_maximal_runs(spark):
     days = ["2024-01-01", "2024-01-02", "2024-01-03", "2024-01-05", "2024-01-07", "2024-01-08"]
     recs = spark.createDataFrame([(dt.date.fromisoformat(d), "7") for d in days] + [(dt.date(2024, 1, 2), "8")],
