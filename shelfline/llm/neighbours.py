@@ -21,9 +21,9 @@ from shelfline.session import table_path
 
 PROJECTED = 8
 CONFIDENCE = 0.95
-LEAF = 64
-SHARD_ROWS = 2048
-QUERY_ROWS = 16_384
+LEAF = 256
+SHARD_ROWS = 16_384
+QUERY_ROWS = 1024
 
 
 def chi_square_bound(confidence: float, degrees: int) -> float:
