@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfline.config import FEED_TABLE, REQUIRED_IF_PRESENT, SILVER_TABLES, spec
 from shelfline.operators.cleaning import clean_table
@@ -20,8 +22,12 @@ DEFAULT_LOAD_DATE = "2024-03-31"
 def read_bronze(spark: SparkSession, lake_root: str, table: str, load_date) -> DataFrame:
     """One landed date of a table, read with its schema (feed records as JSON lines)."""
     s = spec(table)
-    return lake.scan_load_date(spark, lake_root, table, load_date, schema=s.schema,
-                               fmt=s.bronze_format)
+    if s.bronze_format == "csv":
+        return lake.scan_load_date(spark, lake_root, table, load_date, schema=s.schema)
+    # A JSON number may be quoted, so values are read as text and then converted.
+    text = StructType([StructField(f.name, StringType()) for f in s.schema])
+    raw = lake.scan_load_date(spark, lake_root, table, load_date, schema=text, fmt="json")
+    return raw.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in s.schema])
 
 
 def refine_table(spark: SparkSession, lake_root: str, table: str, load_date) -> tuple[int, int]:

@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import importlib
 import json
-import zlib
+import hashlib
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -30,7 +30,7 @@ SCHEMA = ("fetch_id bigint, request_date date, fetched_at timestamp, auth_status
 
 
 def http_transport(method, url, headers, body, params):
-    """Plain HTTP through urllib; returns (status, text) and never raises on HTTP errors."""
+    """Plain HTTP through urllib; returns (status, text), status 0 when no reply came."""
     import urllib.error
     import urllib.parse
     import urllib.request
@@ -44,6 +44,8 @@ def http_transport(method, url, headers, body, params):
             return resp.status, resp.read().decode("utf-8")
     except urllib.error.HTTPError as err:
         return err.code, err.read().decode("utf-8", errors="replace")
+    except OSError:  # refused, unreachable or timed out
+        return 0, ""
 
 
 def load_transport(name: str):
@@ -53,7 +55,8 @@ def load_transport(name: str):
 
 def fetch_id_for(run_id: str, request_date: str) -> int:
     """A stable id for one poll of one date within a run."""
-    return zlib.crc32(f"{run_id}|{request_date}".encode()) & 0x7FFFFFFF
+    digest = hashlib.blake2b(f"{run_id}|{request_date}".encode(), digest_size=8).digest()
+    return int.from_bytes(digest) >> 1
 
 
 class _DatePartition(InputPartition):

@@ -58,6 +58,24 @@ def summary(rows):
     return out
 
 
+def number(v):
+    try:
+        return None if v is None else int(v)
+    except (TypeError, ValueError):
+        return None
+
+
+def elements(rows):
+    out = []
+    for r in unique(rows):
+        _, doc = outcome(r["auth_status"], r["status"], r["body"])
+        for pos, e in enumerate(doc or []):
+            e = e if isinstance(e, dict) else {}
+            out.append((r["fetch_id"], r["request_date"], pos, key_text(e.get("product_id")), e.get("date"),
+                        number(e.get("store_id")), e.get("reason")))
+    return out
+
+
 def records(rows):
     best = {}
     for r in unique(rows):
@@ -67,11 +85,7 @@ def records(rows):
         for pos, e in enumerate(doc):
             k = key_text(e.get("product_id"))
             rank = (r["fetched_at"], r["fetch_id"], pos)
-            sid = e.get("store_id")
-            try:
-                sid = None if sid is None else int(sid)
-            except (TypeError, ValueError):
-                sid = None
+            sid = number(e.get("store_id"))
             cur = best.get((r["request_date"], k))
             if cur is None or rank > cur[0]:
                 best[(r["request_date"], k)] = (rank, (r["request_date"], k, e.get("date"), sid,

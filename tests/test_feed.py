@@ -2,6 +2,7 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfline.functions.feed_json import fetch_outcome
 from shelfline.plans import feed
@@ -69,9 +70,7 @@ def test_feed_jobs_match_reference(spark, request, folder):
     expected = Counter(ref.records(rows))
     assert Counter(map(tuple, feed.ingest_feed_job(spark, tables_dir).collect())) == expected
     exploded = feed.explode_feed_array_job(spark, tables_dir).collect()
-    arrays = [r for r in ref.summary(rows) if r[4] is not None
-              and r[3] not in ("auth_failed", "not_found", "server_error")]
-    assert len(exploded) == sum(r[4] for r in arrays)
+    assert Counter(map(tuple, exploded)) == Counter(ref.elements(rows))
 
 
 def made_up_polls(spark, *bodies, day="2024-01-05", first=1):
@@ -102,6 +101,32 @@ def test_landing_a_date_again_keeps_other_products_and_reports(spark):
     assert spark.read.parquet(err.value.report).where("fetch_id = 20").count() == 1
 
 
+def test_every_field_is_landed_and_order_of_landing_does_not_matter(spark):
+    root = scratch_dir(spark, "test")
+    # Indented, with an unknown field, a quoted number and an absent reason.
+    late = made_up_polls(spark, '[{"product_id": "1",\n  "supplier": "caf\\u00e9 \\n", "store_id": "7", "date": null}]', first=9)
+    late = late.withColumn("fetched_at", F.lit(dt.datetime(2024, 1, 9)))
+    for polls in (late, made_up_polls(spark, '[{"product_id":1,"reason":"older"},{"product_id":2}]'), late):
+        landing = feed.ingest_feed(spark, polls, root, fail_on_error=False)
+    raw = spark.read.json(f"{root}/bronze/out_of_stock_api")
+    got = {r.product_id: r for r in raw.collect()}
+    assert len(got) == raw.count() == 2 and got["1"].supplier == "café \n" and "reason" not in raw.columns
+    assert {(r.product_id, r.store_id, r.fetch_id) for r in landing.records.collect()} == {("1", 7, 9), ("2", None, 1)}
+    assert feed.refine_feed(spark, root, "2024-01-05").where("store_id = 7").count() == 1
+
+
+def test_daily_runs_never_lose_products_and_keep_all_reports(spark):
+    root = scratch_dir(spark, "test")
+    # Made-up replies: a good one, then a missing date, then a good one for another product.
+    missing = made_up_polls(spark, 404, first=5).withColumn("body", F.lit('{"message":"no data"}'))
+    runs = [made_up_polls(spark, '[{"product_id":1}]', 500), missing, missing, made_up_polls(spark, '[{"product_id":2}]', first=8)]
+    got = [feed.feed_run(spark, polls, root, dt.date(2024, 1, 6 + i)).first() for i, polls in enumerate(runs)]
+    assert [(r.polls, r.failed_polls, r.message, r.landed_keys) for r in got] == [
+        (2, 1, None, 1), (1, 1, "no data", 1), (1, 1, "no data", 1), (1, 0, None, 2)]
+    report = spark.read.parquet(f"{root}/{feed.FAILURES}").collect()
+    assert sorted((r.fetch_id, r.outcome, r.message) for r in report) == [(2, "server_error", None), (5, "not_found", "no data")]
+
+
 def test_spells_are_maximal_runs(spark):
     days = ["2024-01-01", "2024-01-02", "2024-01-03", "2024-01-05", "2024-01-07", "2024-01-08"]
     recs = spark.createDataFrame([(dt.date.fromisoformat(d), "7") for d in days] + [(dt.date(2024, 1, 2), "8")],
