@@ -1,23 +1,21 @@
 """Frequent product sets, pairs and association rules over order baskets.
 
-Support counting is done by Spark ML's parallel FP-growth, which grows
-itemsets from conditional pattern trees partitioned by item instead of
-enumerating every pair of items inside each basket.  Baskets are first
-restricted to individually frequent products, which no frequent set can
-do without.
+Sets are counted level by level: only products that are frequent are paired,
+and only frequent pairs that share a product are joined to triples, since no
+frequent set holds an infrequent one.  Each level joins on the basket, so its
+cost follows the size of single baskets, and adaptive execution can split an
+outsized one.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-
 def basket_items(lines: DataFrame, basket: str = "order_id", item: str = "product_id") -> DataFrame:
     """Distinct (basket, item) pairs with both non-null."""
     return (lines.where(F.col(basket).isNotNull() & F.col(item).isNotNull())
@@ -30,37 +28,31 @@ def min_count(baskets: int, share: float, floor: int = 5) -> int:
 
 
 def frequent_itemsets(lines: DataFrame, share: float, max_size: int = 3,
-                      basket: str = "order_id", item: str = "product_id",
-                      partitions: int | None = None) -> tuple[DataFrame, int]:
+                      basket: str = "order_id", item: str = "product_id") -> tuple[DataFrame, int]:
     """Sets of up to ``max_size`` items in at least ``min_count`` baskets.
 
     Returns ``(itemsets, B)``: ``items`` ascending and ``freq`` per set, and
     the number of baskets (non-null basket ids).
     """
-    spark = lines.sparkSession
-    pairs = basket_items(lines, basket, item)
     n_baskets = lines.where(F.col(basket).isNotNull()).select(basket).distinct().count()
-    m = min_count(n_baskets, share)
-    singles = pairs.groupBy(item).agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= m)
-    keep = singles.select(item)
-    baskets = (pairs.join(keep, item, "left_semi").groupBy(basket)
-                    .agg(F.collect_set(item).alias("items"))
-                    .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        n_pass = baskets.count()
-        if n_pass == 0:
-            empty = spark.createDataFrame([], "items array<bigint>, freq bigint")
-            return empty, n_baskets
-        fp = FPGrowth(itemsCol="items", minSupport=(m - 0.5) / n_pass, minConfidence=1.0,
-                      numPartitions=partitions or spark.sparkContext.defaultParallelism)
-        sets = fp.fit(baskets).freqItemsets
-        out = (sets.where(F.size("items") <= max_size)
-                   .select(F.array_sort(F.col("items").cast("array<bigint>")).alias("items"),
-                           F.col("freq").cast("bigint").alias("freq")))
-        out = out.checkpoint()
-    finally:
-        baskets.unpersist()
-    return out, n_baskets
+    least = min_count(n_baskets, share)
+
+    def frequent(held, names):
+        return held.groupBy(*names).agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= least)
+
+    names = ["item_1"]
+    held = basket_items(lines, basket, item).select(F.col(basket).alias("basket"), F.col(item).alias("item_1"))
+    levels = [frequent(held, names)]
+    for size in range(2, max_size + 1):
+        # Sets of a basket that differ only in their last item make one larger set.
+        held = held.join(levels[-1].select(*names), names, "left_semi")
+        last, new = names[-1], f"item_{size}"
+        held = (held.join(held.withColumnRenamed(last, new), ["basket", *names[:-1]])
+                    .where(F.col(last) < F.col(new)))
+        names = [*names, new]
+        levels.append(frequent(held, names))
+    sets = [level.select(F.array(*[c for c in level.columns if c != "freq"]).alias("items"), "freq") for level in levels]
+    return reduce(DataFrame.unionByName, sets), n_baskets
 
 
 def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float) -> DataFrame:

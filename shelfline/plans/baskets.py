@@ -10,6 +10,7 @@ from shelfline.operators.itemsets import association_rules, frequent_itemsets
 from shelfline.operators.sketches import (
     approx_distinct, approx_quantiles, heavy_hitters, stratified_sample)
 from shelfline.plans.reports import lines_of, product_dim
+from shelfline.session import checkpoint_root
 
 PAIR_SHARE = 0.001
 ITEMSET_SHARE = 0.002
@@ -37,7 +38,9 @@ def frequent_itemsets_job(spark, tables_dir):
 def association_rules_job(spark, tables_dir):
     """Rules with support, confidence and lift from the frequent product sets."""
     sets, n = frequent_itemsets(lines_of(spark, tables_dir), ITEMSET_SHARE, max_size=3)
-    return association_rules(sets, n, RULE_MIN_CONFIDENCE)
+    checkpoint_root(spark)
+    # The rules read the sets three times, so they are counted once and written.
+    return association_rules(sets.checkpoint(), n, RULE_MIN_CONFIDENCE)
 
 
 def product_components_job(spark, tables_dir):

@@ -1,9 +1,12 @@
 import datetime as dt
 
+import pytest
+
 from shelfline.operators.keyed import keep_last_by_key, snapshot_diff, upsert_by_key
 from shelfline.operators.merge import keep_greatest, merge_into, read_merged, replace_keys
 from shelfline.plans.quality import keep_last_lines
 from shelfline.session import scratch_dir
+from shelfline.sources import lake
 from shelfline.sources.tables import ParquetSource
 
 SCHEMA = "k bigint, j bigint, v int, t timestamp"
@@ -59,3 +62,23 @@ def test_replace_keys_matches_null_keys(spark):
     merge_into(spark, target, a, ["k", "j"], replace_keys(["k", "j"]), buckets=2)
     merge_into(spark, target, b, ["k", "j"], replace_keys(["k", "j"]), buckets=2)
     assert sorted(((r.k, r.v) for r in read_merged(spark, target).collect()), key=str) == [(1, 1), (None, 2)]
+
+
+def test_a_merge_stopped_before_its_last_step_changes_nothing(spark, monkeypatch):
+    target = scratch_dir(spark, "test") + "/t"
+    rows = lambda v, ks: spark.createDataFrame([(k, 1, v, T) for k in ks], SCHEMA)
+    merge = lambda batch: merge_into(spark, target, batch, ["k", "j"], replace_keys(["k", "j"]), buckets=4)
+    state = lambda: {r.k: r.v for r in read_merged(spark, target).collect()}
+    merge(rows(1, range(20)))
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(lake, "write_small_file", stop)
+        with pytest.raises(OSError):
+            merge(rows(2, range(5, 30)))
+    assert state() == {k: 1 for k in range(20)}
+    merge(rows(2, range(5, 30)))
+    merge(rows(3, [0]))
+    assert state() == {0: 3} | {k: 1 for k in range(1, 5)} | {k: 2 for k in range(5, 30)}
