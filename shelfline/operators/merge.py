@@ -1,54 +1,79 @@
 """Keyed merges into Parquet tables without a table format.
 
-A merge target is a Parquet directory partitioned by a hash bucket of its
-key.  Merging a batch rewrites only the buckets the batch touches: their
-current rows are read, combined with the batch and written back with
-dynamic partition overwrite.  Spark writes the new buckets to a staging
-folder and swaps them in only when every task has finished, so a lost
-executor retries its task against the untouched old files, and a failed
-job leaves the table as it was.
+A merge target is a Parquet directory partitioned by a hash bucket of its key.
+Every bucket has two places.  A merge reads the buckets that the batch
+touches, writes their new rows to the place not in use, and then names the
+places in use in one small new file.  Until that file is there, readers see
+the table as it was, so a merge that stops at any point loses nothing and can
+be run again.  A table takes one merge at a time.
 """
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators.keyed import keep_last_by_key
 from shelfline.sources import lake
 
-BUCKET = "_bucket"
+BUCKET, PLACE = "_bucket", "_place"
 
 
 def bucket_of(keys: Sequence[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+def _places(spark: SparkSession, target: str) -> tuple[int, list[int]]:
+    """The number of merges so far and the place in use of each bucket (-1: no rows yet)."""
+    names = lake.file_names(spark, f"{target}/commits")
+    if not names:
+        return 0, []
+    last = max(names)
+    return int(last.split(".")[0]), json.loads(spark.read.text(f"{target}/commits/{last}").first()[0])
+
+
+def _of_bucket(values: Sequence[int]) -> Column:
+    return F.array(*[F.lit(v) for v in values])[F.col(BUCKET)]
+
+
 def merge_into(spark: SparkSession, target: str, batch: DataFrame, keys: Sequence[str],
                combine: Callable[[DataFrame, DataFrame], DataFrame], buckets: int = 64,
                touched: list[int] | None = None) -> None:
     """Merge ``batch`` into the bucketed Parquet table at ``target``.
 
-    ``combine(current, batch)`` returns the new rows of the touched buckets.
-    Only those buckets are read and rewritten.  ``touched`` may be passed
-    when the caller already knows the batch's buckets (see ``touched_buckets``).
+    ``combine(current, batch)`` returns the new rows of the touched buckets
+    and keeps every key.  Only those buckets are read and rewritten.
+    ``touched`` may be passed when the caller already knows the batch's
+    buckets (see ``touched_buckets``).  A table keeps the number of buckets it
+    was made with.
     """
-    keys = list(keys)
-    columns = batch.columns
-    staged_batch = batch.withColumn(BUCKET, bucket_of(keys, buckets))
-    if lake.path_exists(spark, target):
-        if touched is None:
-            touched = [r[0] for r in staged_batch.select(BUCKET).distinct().collect()]
-        current = (spark.read.parquet(target).where(F.col(BUCKET).isin(touched))
-                        .select(*columns))
+    number, places = _places(spark, target)
+    places = places or [-1] * buckets
+    buckets = len(places)
+    bucket = bucket_of(keys, buckets)
+    if touched is None:
+        touched = [r[0] for r in batch.select(bucket).distinct().collect()]
+    if not touched:
+        return
+    if max(places) >= 0:
+        current = _in_use(spark, target, places).where(F.col(BUCKET).isin(touched)).select(*batch.columns)
     else:
         current = spark.createDataFrame([], batch.schema)
-    merged = combine(current, batch).select(*columns).withColumn(BUCKET, bucket_of(keys, buckets))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(BUCKET).parquet(target))
+    after = [1 - max(p, 0) if b in touched else p for b, p in enumerate(places)]
+    merged = combine(current, batch).select(*batch.columns).withColumn(BUCKET, bucket)
+    # Each bucket is gathered before it is written, so it has few files.
+    (merged.withColumn(PLACE, _of_bucket(after)).hint("rebalance", F.col(BUCKET))
+           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy(PLACE, BUCKET).parquet(f"{target}/data"))
+    lake.write_small_file(spark, f"{target}/commits/{number + 1:012d}.json", json.dumps(after))
+
+
+def _in_use(spark: SparkSession, target: str, places: Sequence[int]) -> DataFrame:
+    return spark.read.parquet(f"{target}/data").where(F.col(PLACE) == _of_bucket(places))
 
 
 def touched_buckets(df: DataFrame, batch_col, keys: Sequence[str], buckets: int) -> dict:
@@ -76,4 +101,5 @@ def keep_greatest(keys: Sequence[str], order: Sequence[str]) -> Callable[[DataFr
 
 
 def read_merged(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).drop(BUCKET)
+    """The table as the last finished merge left it."""
+    return _in_use(spark, target, _places(spark, target)[1]).drop(BUCKET, PLACE)

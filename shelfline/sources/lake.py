@@ -168,14 +168,13 @@ def write_small_file(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not commit {path}")
 
 
-def has_data_files(spark: SparkSession, path: str) -> bool:
-    """Whether a folder holds any data file (names not starting with ``_`` or ``.``)."""
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, without hidden ones; none if the folder does not exist."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return False
-    return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(hpath))
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return [n for n in names if not n.startswith(("_", "."))]
 
 
 def landed_dates(spark: SparkSession, root: str, table: str) -> list[str]:
