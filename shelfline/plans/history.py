@@ -8,7 +8,6 @@ compares the schemas inferred for successive dates.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -50,16 +49,6 @@ def version_history(snapshots: DataFrame, key: str, date_col: str = "load_date")
                       (F.col("_last_n") == last_n).alias("is_current"))
 
 
-def landed_history(spark: SparkSession, lake_root: str, tables: Iterable[str]) -> DataFrame:
-    """Version history of every listed bronze table over all its landed dates."""
-    parts = []
-    for table in tables:
-        s = spec(table)
-        snaps = lake.read_all_dates(spark, lake_root, table, s.schema)
-        parts.append(version_history(snaps, s.id_column).select(F.lit(table).alias("table_name"), "*"))
-    return reduce(DataFrame.unionByName, parts)
-
-
 def _type_rows(schema) -> dict[str, str]:
     return {f.name: f.dataType.simpleString() for f in schema.fields}
 

@@ -88,27 +88,6 @@ INGEST_PURCHASES_SPLIT_SQL = "SELECT * FROM purchases"
 CSV_ROUND_TRIP_SQL = "SELECT * FROM products"
 
 
-def land_dates(df: DataFrame, lake_root: str, table: str, load_dates) -> int:
-    """Land one snapshot under several load dates in a single job; return the snapshot's row count.
-
-    Used by backfills, where every date receives the source's current
-    contents.  Each row is written once per date (the volume the backfill
-    must land anyway), partitioned by date with dynamic overwrite so only
-    these dates are replaced; a date left without rows still gets a folder.
-    """
-    dates = sorted({lake.format_load_date(d) for d in load_dates})
-    if len(dates) == 1:
-        return land_table(df, lake_root, table, dates[0])
-    df, obs = counted(df, f"land_{table}")
-    out = df.withColumn("load_date", F.explode(F.array(*[F.lit(d) for d in dates])))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .options(**lake.CSV_OPTIONS).option("maxRecordsPerFile", lake.MAX_RECORDS_PER_FILE)
-        .partitionBy("load_date").csv(lake.bronze_path(lake_root, table)))
-    rows = observed_rows(obs)
-    if rows == 0:
-        for d in dates:
-            lake.replace_load_date(df.limit(0), lake_root, table, d)
-    return rows
 # One row per database table: its whole source row count, landed under 2024-03-31.
 INGEST_TABLES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t.name}' AS table_name, DATE '2024-03-31' AS load_date, count(*) AS row_count FROM {t.name}"

@@ -32,24 +32,30 @@ class JdbcSource:
     """
 
     def __init__(self, spark: SparkSession, url: str, properties: dict[str, str],
-                 fetchsize: int = 10_000):
+                 fetchsize: int = 10_000, splits: dict[str, tuple[str, int]] | None = None):
+        """``splits`` names the tables to read in parallel: ``{table: (key column, ranges)}``."""
         self.spark = spark
         self.url = url
         self.properties = {**properties, "fetchsize": str(fetchsize)}
+        self.splits = splits or {}
 
     def read(self, name: str) -> DataFrame:
+        if name in self.splits:
+            return self.read_ranges(name, *self.splits[name])
         df = self.spark.read.jdbc(self.url, check_identifier(name), properties=self.properties)
         return df.select([df[c].cast(t) for c, t in _types(name)])
 
-    def key_bounds(self, name: str, column: str) -> tuple[int, int] | None:
-        query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {check_identifier(name)}) b"
-        row = self.spark.read.jdbc(self.url, query, properties=self.properties).first()
-        return None if row["lo"] is None else (int(row["lo"]), int(row["hi"]))
+    @staticmethod
+    def cuts_query(name: str, column: str, ranges: int) -> str:
+        """The first key of each of ``ranges`` parts of equally many rows."""
+        key = check_identifier(column)
+        return (f"(SELECT MIN({key}) AS cut FROM (SELECT {key}, NTILE({int(ranges)}) OVER (ORDER BY {key}) AS part "
+                f"FROM {check_identifier(name)} WHERE {key} IS NOT NULL) k GROUP BY part) c")
 
     def read_ranges(self, name: str, column: str, ranges: int) -> DataFrame:
-        """Read in parallel: one JDBC query per disjoint range, plus null keys."""
-        bounds = self.key_bounds(name, column) or (0, 0)
-        preds = range_predicates(check_identifier(column), *bounds, ranges)
+        """Read in parallel: one query per range of about equally many rows, plus null keys."""
+        cuts = self.spark.read.jdbc(self.url, self.cuts_query(name, column, ranges), properties=self.properties)
+        preds = range_predicates(column, sorted(int(r[0]) for r in cuts.collect())[1:])
         df = self.spark.read.jdbc(self.url, check_identifier(name), predicates=preds,
                                   properties=self.properties)
         return df.select([df[c].cast(t) for c, t in _types(name)])

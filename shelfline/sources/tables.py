@@ -2,44 +2,34 @@
 
 A source hands out whole tables as DataFrames.  ``ParquetSource`` serves
 snapshots exported as one Parquet table per name; ``JdbcSource`` (in
-``jdbc.py``) reads a live database.  Both can read a table in disjoint key
-ranges so that a large table is fetched by many tasks at once.
+``jdbc.py``) reads a live database, large tables in disjoint key ranges so that
+many tasks fetch them at once.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfline.config import spec
 from shelfline.session import table_path
 
 
-def range_predicates(column: str, lower: int, upper: int, ranges: int) -> list[str]:
-    """SQL predicates splitting ``column`` into ``ranges`` disjoint ranges.
+def range_predicates(column: str, cuts: Iterable[int]) -> list[str]:
+    """SQL predicates splitting ``column`` at ``cuts`` into disjoint ranges.
 
-    The first range is open below and the last open above, so values outside
-    ``[lower, upper]`` are still covered; one extra predicate reads null keys.
+    The first range is open below and the last open above, so every value is
+    covered; one extra predicate reads null keys.
     """
-    if ranges < 1:
-        raise ValueError("ranges must be at least 1")
     if not column.isidentifier():
         raise ValueError(f"not a plain column name: {column!r}")
-    span = max(upper - lower + 1, 1)
-    cuts = sorted({lower + (span * i) // ranges for i in range(1, ranges)})
+    bounds = [None, *sorted(set(cuts)), None]
     preds = []
-    bounds = [None, *cuts, None]
     for lo, hi in zip(bounds[:-1], bounds[1:]):
-        parts = []
-        if lo is not None:
-            parts.append(f"{column} >= {lo}")
-        if hi is not None:
-            parts.append(f"{column} < {hi}")
-        preds.append(" AND ".join(parts) if parts else f"{column} IS NOT NULL")
-    preds.append(f"{column} IS NULL")
-    return preds
+        parts = ([f"{column} >= {lo}"] if lo is not None else []) + ([f"{column} < {hi}"] if hi is not None else [])
+        preds.append(" AND ".join(parts) or f"{column} IS NOT NULL")
+    return [*preds, f"{column} IS NULL"]
 
 
 class ParquetSource:
@@ -52,16 +42,6 @@ class ParquetSource:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(spec(name).schema).parquet(table_path(self.root, name))
 
-    def key_bounds(self, name: str, column: str) -> tuple[int, int] | None:
-        row = self.read(name).agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-        return None if row["lo"] is None else (int(row["lo"]), int(row["hi"]))
-
     def read_ranges(self, name: str, column: str, ranges: int) -> DataFrame:
-        """Read ``name`` as the union of disjoint ``column`` ranges plus nulls.
-
-        Each range is its own scan with its own pushed filter, as a database
-        would serve it; Parquet row-group statistics skip the other ranges.
-        """
-        bounds = self.key_bounds(name, column) or (0, 0)
-        parts = [self.read(name).where(pred) for pred in range_predicates(column, *bounds, ranges)]
-        return reduce(DataFrame.unionByName, parts)
+        """The whole table: Spark already reads Parquet files in parallel pieces."""
+        return self.read(name)

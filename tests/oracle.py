@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["departments", "aisles", "location_areas", "store_types", "stores", "products",
-          "shoppers", "purchases", "stock_responses"]
+          "shoppers", "purchases", "stock_responses", "product_snapshots", "landed_files"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

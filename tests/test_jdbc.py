@@ -1,6 +1,8 @@
+import duckdb
 import pytest
 
 from shelfline.sources.jdbc import JdbcSource, check_identifier
+from shelfline.sources.tables import range_predicates
 
 
 @pytest.mark.parametrize("name", ["purchases", "retail.purchases", "_t1"])
@@ -20,3 +22,12 @@ def test_properties_carry_fetch_size_but_not_in_url(spark):
                      fetchsize=500)
     assert src.properties["fetchsize"] == "500"
     assert "password" not in src.url
+
+
+def test_ranges_follow_the_keys():
+    con = duckdb.connect()
+    # One outlying key must not leave nearly all rows in one range.
+    con.execute("CREATE TABLE purchases AS SELECT * FROM (SELECT range AS order_id FROM range(100) UNION ALL SELECT 1000000 UNION ALL SELECT NULL)")
+    cuts = sorted(r[0] for r in con.sql(f"SELECT * FROM {JdbcSource.cuts_query('purchases', 'order_id', 4)}").fetchall())
+    sizes = [con.sql(f"SELECT count(*) FROM purchases WHERE {p}").fetchall()[0][0] for p in range_predicates("order_id", cuts[1:])]
+    assert sizes == [26, 25, 25, 25, 1]

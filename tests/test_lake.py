@@ -52,13 +52,13 @@ def test_missing_date_is_an_error(spark):
 
 
 def test_range_predicates_cover_every_value():
-    preds = range_predicates("k", 10, 100, 7)
+    preds = range_predicates("k", [22, 35, 48, 61, 74, 87, 22])
     assert len(preds) == 8 and preds[-1] == "k IS NULL"
     for v in [-5, 10, 11, 55, 100, 1000]:
         hits = [p for p in preds[:-1] if eval(p.replace("k", str(v)).replace("AND", "and"))]
         assert len(hits) == 1, (v, hits)
     with pytest.raises(ValueError):
-        range_predicates("k; drop", 0, 1, 2)
+        range_predicates("k; drop", [1])
 
 
 @pytest.mark.parametrize("ranges", [1, 5, 64])
@@ -68,14 +68,6 @@ def test_split_ingest_reads_every_row(spark, odd, ranges):
     assert_matches_sql(out, odd, "SELECT * FROM purchases")
 
 
-def test_land_dates_many_at_once(spark, odd):
-    root = scratch_dir(spark, "test")
-    n = ingest.land_dates(ParquetSource(spark, odd).read("stores"), root, "stores",
-                          ["2024-01-01", "2024-01-02", "2024-01-03"])
-    for d in ["2024-01-01", "2024-01-02", "2024-01-03"]:
-        assert ingest.read_landed(spark, root, "stores", d).count() == n
-
-
 def test_ingest_tables_counts_every_source_row(spark, odd):
     # Repeated and all-null rows of the odd tables are landed and counted too.
     df = ingest.ingest_tables_job(spark, odd)

@@ -42,19 +42,45 @@ def test_missing_date_fails_after_trying_every_table(spark, odd):
     assert set(err.value.failures) == {"stores"} and "aisles" in err.value.results
 
 
+class FailingSource(ParquetSource):
+    """A source whose stores cannot be read after a number of reads."""
+
+    def __init__(self, spark, root, reads):
+        super().__init__(spark, root)
+        self.left = reads
+
+    def read(self, name):
+        if name == "stores":
+            self.left -= 1
+            if self.left < 0:
+                raise OSError("unreachable")
+        return super().read(name)
+
+
+def test_a_broken_table_stops_only_itself(spark, odd):
+    root = scratch_dir(spark, "test")
+    wh = ParquetWarehouse(lake.warehouse_path(root, ""))
+    with pytest.raises(StageError) as err:
+        pipelines.daily_load(spark, FailingSource(spark, odd, 0), feed_plan.read_responses(spark, odd), root, wh, "2024-01-05")
+    assert set(err.value.failures) == {"stores"}
+    others = [t for t in pipelines.ALL_TABLE_NAMES if t != "stores"]
+    assert {t: wh.read(spark, t).count() for t in others} == {t: n[2] for t, n in err.value.results.items()}
+
+
 def test_backfill_resumes_without_repeating(spark, odd):
     root = scratch_dir(spark, "test")
-    src, polls = ParquetSource(spark, odd), feed_plan.read_responses(spark, odd)
+    polls = feed_plan.read_responses(spark, odd)
     wh = ParquetWarehouse(lake.warehouse_path(root, ""))
-    pipelines.backfill_dates(spark, src, polls, root, wh, "2024-01-01", "2024-01-04", chunk_days=2)
-    full = pipelines.backfill_dates(spark, src, polls, root, wh, "2024-01-01", "2024-01-09", chunk_days=2)
-    rows = full.collect()
-    assert len(rows) == 9 * 9 and len({(r.table_name, r.load_date) for r in rows}) == 81
-    commits = pipelines.ProgressLog(spark, f"{root}/_progress/backfill").read()
-    assert commits.count() == commits.dropDuplicates(["unit", "table_name"]).count()
-    n = src.read("stores").count()
+    with pytest.raises(StageError):
+        pipelines.backfill_dates(spark, FailingSource(spark, odd, 2), polls, root, wh, "2024-01-01", "2024-01-04")
+    log = pipelines.ProgressLog(spark, f"{root}/_progress/backfill")
+    assert log.done() == {"2024-01-01", "2024-01-02"}
+    rest = FailingSource(spark, odd, 2)
+    rows = pipelines.backfill_dates(spark, rest, polls, root, wh, "2024-01-01", "2024-01-04").collect()
+    assert rest.left == 0 and len(rows) == 4 * 9 == len({(r.table_name, r.load_date) for r in rows}) == log.read().count()
+    n = ParquetSource(spark, odd).read("stores").count()
     assert {r.rows_bronze for r in rows if r.table_name == "stores"} == {n}
-    assert read_landed(spark, root, "stores", "2024-01-09").count() == n
+    assert read_landed(spark, root, "stores", "2024-01-04").count() == n
 
 
 def test_incremental_load_resumes_after_stop(spark, odd):
