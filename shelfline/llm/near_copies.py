@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from shelfline.llm.tables import without_ids, written
 from shelfline.operators.graph import connected_components
-from shelfline.session import checkpoint_root, table_path
+from shelfline.session import table_path
 
 # 64-bit words of the sketch that is built where whole sets are compared.
 WIDE_SKETCH_WORDS = 128
@@ -150,7 +150,7 @@ def _describe(similarity: Similarity):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, digests, keys, sketches = [], [], [], []
-            for words in _lists(batch[1]):
+            for words in _lists(batch[2]):
                 s = shingle_set(words, similarity.width)
                 sizes.append(len(s))
                 digests.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
@@ -159,9 +159,9 @@ def _describe(similarity: Similarity):
             offsets = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             flat = np.concatenate(keys).view(np.int64) if keys else np.zeros(0, dtype=np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch[0], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(sketches, pa.binary()),
+                [batch[0], batch[1], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(sketches, pa.binary()),
                  pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))],
-                names=["doc_id", "size", "digest", "sketch", "keys"])
+                names=["id", "doc_id", "size", "digest", "sketch", "keys"])
 
     return run
 
@@ -287,26 +287,30 @@ def _exact_links(similarity: Similarity):
     return link
 
 
-def near_copies(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The class of near copies of every document: ``doc_id, n_shingles, component_id``.
+def numbered(documents: DataFrame) -> DataFrame:
+    """The same rows with a number of their own in ``_row``, written once so that it stays the same."""
+    return written(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
 
-    A class holds the documents that links reach, directly or through others;
-    it is named by its smallest ``doc_id``.  One row per input row.  Null,
-    empty and blank texts have no shingles and are alone in their class.  A row
-    without id takes the class of its exact copies, if they have an id.
+
+def row_classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """``id, doc_id, n_shingles, component_id`` of numbered rows.
+
+    Rows are told apart by their number, so an id may be missing, repeated, or
+    shared by different texts.
     """
-    spark = documents.sparkSession
-    checkpoint_root(spark)
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = written(texts.select("doc_id", word_hashes(F.col("text")).alias("words")).mapInArrow(
-        _describe(similarity), "doc_id long, size long, digest binary, sketch binary, keys array<long>"), "sets")
-
-    named = sets.where("size > 0 AND doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), "size", "digest", "sketch", "keys")
-    distinct = named.groupBy("digest").agg(F.min("id").alias("first"))
-    first = without_ids(named, named.join(distinct, "digest").where("id > first").select("id"), "id")
-    about = first.select("id", "size", "sketch").dropDuplicates(["id"])
+    texts = rows.select(F.col("_row").alias("id"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    sets = written(texts.select("id", "doc_id", word_hashes(F.col("text")).alias("words")).mapInArrow(
+        _describe(similarity), "id long, doc_id long, size long, digest binary, sketch binary, keys array<long>"), "sets")
+    # A text without shingles is like no other row but a repeat of its own id.
+    alone = F.coalesce(F.concat(F.lit("id "), F.col("doc_id")), F.concat(F.lit("row "), F.col("id"))).cast("binary")
+    sets = sets.withColumn("digest", F.when(F.col("size") > 0, F.col("digest")).otherwise(alone))
+
+    distinct = written(sets.groupBy("digest").agg(F.min("id").alias("first"), F.min("doc_id").alias("least")), "distinct")
+    repeats = sets.select("id", "digest").join(distinct, "digest").where("id > first").select("id")
+    first = without_ids(sets.where("size > 0").select("id", "size", "sketch", "keys"), repeats, "id")
+    about = first.select("id", "size", "sketch")
     # Counted and joined from one exchange; a key's rows are two numbers each and are only streamed through.
-    keys = (first.select("id", F.explode("keys").alias("key")).where("id IS NOT NULL AND key IS NOT NULL").repartition("key"))
+    keys = first.select("id", F.explode("keys").alias("key")).where("key IS NOT NULL").repartition("key")
     shared = keys.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("who")).where("n > 1")
     # Segments on which exactly the same sets agree bring up the same candidates; one of them is enough.
     shared = shared.groupBy("n", "who").agg(F.min("key").alias("key"))
@@ -321,15 +325,27 @@ def near_copies(documents: DataFrame, similarity: Similarity = Similarity()) ->
     blocks = F.greatest(F.ceil(F.col("n") / TILE_SHINGLES), F.ceil(F.col("m") / TILE_SETS))
     placed = groups.join(weight, "group").select("id", "group", F.explode(tiles(F.col("id"), blocks)).alias("tile"))
     members = written(groups.select("id").orderBy("id"), "members")
-    compared = (texts.join(members, texts.doc_id == members.id, "left_semi").join(placed, F.col("doc_id") == placed.id)
-                .select("group", "tile", "id", "text"))
+    compared = (texts.join(members, "id", "left_semi").join(placed, "id").select("group", "tile", "id", "text"))
     links = by_group(compared, _exact_links(similarity), F.col("id"), word_hashes(F.col("text")).alias("words"))
-    classes = connected_components(links, "a", "b", "id")
 
-    classed = distinct.join(classes, distinct["first"] == classes.id, "left").select(
-        "digest", F.coalesce("component", "first").alias("component"))
-    return sets.select("doc_id", "size", "digest").join(classed, "digest", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
+    classes = connected_components(links, "a", "b", "first")
+    names = distinct.join(classes, "first").groupBy("component").agg(F.min("least").alias("name"))
+    classed = distinct.join(classes.join(names, "component"), "first", "left").select(
+        "digest", F.coalesce("name", "least").alias("component_id"))
+    return sets.select("id", "doc_id", F.col("size").alias("n_shingles"), "digest").join(classed, "digest").drop("digest")
+
+
+def near_copies(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The class of near copies of every document: ``doc_id, n_shingles, component_id``.
+
+    A class holds the documents that links reach, directly or through others;
+    it is named by its smallest ``doc_id``.  One row per input row.  Null,
+    empty and blank texts have no shingles and are alone in their class.  Rows
+    without id are compared like all others; a class of such rows only has no
+    name.
+    """
+    rows = numbered(documents.select("doc_id", "text"))
+    return row_classes(rows, similarity).select("doc_id", "n_shingles", "component_id")
 
 
 def drop_near_copies(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
