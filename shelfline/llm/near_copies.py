@@ -293,10 +293,11 @@ def numbered(documents: DataFrame) -> DataFrame:
 
 
 def row_classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """``id, doc_id, n_shingles, component_id`` of numbered rows.
+    """``id, doc_id, n_shingles, component_id, kept`` of numbered rows.
 
     Rows are told apart by their number, so an id may be missing, repeated, or
-    shared by different texts.
+    shared by different texts.  ``kept`` is the number of the one row that
+    stands for the class, a row with its smallest ``doc_id`` if it has any.
     """
     texts = rows.select(F.col("_row").alias("id"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = written(texts.select("id", "doc_id", word_hashes(F.col("text")).alias("words")).mapInArrow(
@@ -305,7 +306,8 @@ def row_classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
     alone = F.coalesce(F.concat(F.lit("id "), F.col("doc_id")), F.concat(F.lit("row "), F.col("id"))).cast("binary")
     sets = sets.withColumn("digest", F.when(F.col("size") > 0, F.col("digest")).otherwise(alone))
 
-    distinct = written(sets.groupBy("digest").agg(F.min("id").alias("first"), F.min("doc_id").alias("least")), "distinct")
+    distinct = written(sets.groupBy("digest").agg(F.min("id").alias("first"), F.min("doc_id").alias("least"),
+                                                    F.coalesce(F.min_by("id", "doc_id"), F.min("id")).alias("best")), "distinct")
     repeats = sets.select("id", "digest").join(distinct, "digest").where("id > first").select("id")
     first = without_ids(sets.where("size > 0").select("id", "size", "sketch", "keys"), repeats, "id")
     about = first.select("id", "size", "sketch")
@@ -329,9 +331,10 @@ def row_classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
     links = by_group(compared, _exact_links(similarity), F.col("id"), word_hashes(F.col("text")).alias("words"))
 
     classes = connected_components(links, "a", "b", "first")
-    names = distinct.join(classes, "first").groupBy("component").agg(F.min("least").alias("name"))
+    names = distinct.join(classes, "first").groupBy("component").agg(
+        F.min("least").alias("name"), F.coalesce(F.min_by("best", "least"), F.min("best")).alias("chosen"))
     classed = distinct.join(classes.join(names, "component"), "first", "left").select(
-        "digest", F.coalesce("name", "least").alias("component_id"))
+        "digest", F.coalesce("name", "least").alias("component_id"), F.coalesce("chosen", "best").alias("kept"))
     return sets.select("id", "doc_id", F.col("size").alias("n_shingles"), "digest").join(classed, "digest").drop("digest")
 
 
@@ -349,9 +352,14 @@ def near_copies(documents: DataFrame, similarity: Similarity = Similarity()) ->
 
 
 def drop_near_copies(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep the document with the smallest id of every class of near copies; rows without id stay."""
-    classes = near_copies(documents, similarity)
-    return without_ids(documents, classes.where("component_id < doc_id").select("doc_id"))
+    """Keep one row of every class of near copies, with the smallest id if the class has any.
+
+    Repeated rows and rows without id count like all others.  Different texts
+    that share an id are different documents and stay.
+    """
+    rows = numbered(documents)
+    classes = row_classes(rows, similarity)
+    return without_ids(rows, classes.where("id != kept").select("id"), "_row").select(documents.columns)
 
 
 def near_copies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
