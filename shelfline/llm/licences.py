@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfline.session import table_path
 
-# Sentence identifiers and the wordings they stand for, lower-case and without punctuation.
+# Sentence identifiers and the wordings they stand for, cut at SENTENCE_END, lower-case and without punctuation.
 SENTENCES = {
     "mit-name": ["released under the mit license", "licensed under the mit license", "the mit license", "mit license"],
     "mit-grant": ["permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions"],
@@ -26,8 +26,12 @@ SENTENCES = {
     "apache-comply": ["you may not use this file except in compliance with the license"],
     "apache-copy": ["you may obtain a copy of the license at"],
     "gpl-name": ["this work is licensed under the gnu general public license version #", "licensed under the gnu general public license version #", "gnu general public license version #"],
-    "gpl-free": ["this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version # of the license or at your option any later version"],
-    "gpl-hope": ["this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose"],
+    "gpl-program": ["this program is free software"],
+    "gpl-free": [start + "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation" + end
+                 for start in ("", "this program is free software ") for end in ("", " either version # of the license or at your option any later version")],
+    "gpl-later": ["either version # of the license or at your option any later version"],
+    "gpl-hope": ["this program is distributed in the hope that it will be useful but without any warranty"],
+    "gpl-implied": ["without even the implied warranty of merchantability or fitness for a particular purpose"],
     "bsd-grant": ["redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"],
     "bsd-source": ["redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"],
     "bsd-binary": ["redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution"],
@@ -45,7 +49,8 @@ RULES = [
     ("MIT", ["mit-name"]),
     ("Apache-2.0", ["apache-name", "apache-comply", "apache-copy"]),
     ("Apache-2.0", ["apache-name"]),
-    ("GPL", ["gpl-free", "gpl-hope"]),
+    ("GPL", ["gpl-program", "gpl-free", "gpl-later", "gpl-hope", "gpl-implied"]),
+    ("GPL", ["gpl-program", "gpl-free", "gpl-hope", "gpl-implied"]),
     ("GPL", ["gpl-free"]),
     ("GPL", ["gpl-name"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
@@ -58,12 +63,14 @@ RULES = [
 
 # Sentences end at a line break that is followed by an empty line, or at a mark before white space.
 SENTENCE_END = r"(?:[.!?;:]+(?=\s|$)|\n\s*\n)"
+# Marks that make a line a comment, in front of a notice's lines.
+COMMENT_MARK = r"(?m)^[\t\x20]*(?:/\*+|\*+/?|//+|#+|;+|--+|%+|<!--+)"
 MENTION = r"(?i)licen[cs]e|copyright|redistribution|warrant|rights\s+reserved|permission|\bcc[ -]by|free\s+software"
 
 
 def plain(sentence: Column) -> Column:
     """Lower case, numbers as ``#``, every other sign as one space."""
-    numbered = F.regexp_replace(F.lower(sentence), r"\d+(?:\.\d+)*", "#")
+    numbered = F.regexp_replace(F.translate(F.lower(sentence), "#", " "), r"\d+(?:\.\d+)*", "#")
     return F.trim(F.regexp_replace(numbered, r"[^\p{L}#]+", " "))
 
 
@@ -71,7 +78,7 @@ def sentence_ids(text: Column) -> Column:
     """Identifiers of the known sentences of a text, in order."""
     known = F.create_map(*chain.from_iterable(
         (F.lit(wording), F.lit(name)) for name, wordings in SENTENCES.items() for wording in wordings))
-    sentences = F.split(text, SENTENCE_END)
+    sentences = F.split(F.regexp_replace(text, COMMENT_MARK, ""), SENTENCE_END)
     telling = F.filter(sentences, lambda s: s.rlike(MENTION))
     # A notice may stand on a line of its own after text without a full stop, so the last line is tried as well.
     ids = F.transform(telling, lambda s: F.coalesce(
@@ -80,11 +87,17 @@ def sentence_ids(text: Column) -> Column:
 
 
 def match_rules(ids: Column) -> Column:
-    """Licences whose rule holds for a sequence of sentence identifiers, without repeats."""
-    line = F.concat(F.lit("|"), F.array_join(ids, "|"), F.lit("|"))
+    """Licences whose rule holds for a sequence of sentence identifiers, without repeats.
+
+    Sentences that made a rule hold are used up, so a rule it contains does not hold for them as well.
+    """
+    line = F.concat(F.lit("|"), F.array_join(ids, "||"), F.lit("|"))
     found = []
     for licence, sequence in RULES:
-        found.append(F.when(F.contains(line, F.lit("|" + "|".join(sequence) + "|")), F.lit(licence)))
+        part = F.lit("|" + "||".join(sequence) + "|")
+        found.append(F.when(F.contains(line, part), F.lit(licence)))
+        if len(sequence) > 1:
+            line = F.replace(line, part, F.lit(" "))
     return F.array_distinct(F.array_compact(F.array(*found)))
 
 
