@@ -9,7 +9,8 @@ from dataclasses import dataclass, field
 # A comment, a declaration, or a tag with its attributes; a tag cut off at the end of the page counts too.
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
-HIDDEN_MARK = re.compile(r"""\bhidden\b(?!\s*=\s*["']?false)|display\s*:\s*none""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=>"'/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+)))?""")
+HIDDEN_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript template svg iframe select".split())
@@ -30,6 +31,15 @@ class Block:
     features: list[str] = field(default_factory=list)
 
 
+def is_hidden(attributes: str) -> bool:
+    """Whether a tag has the attribute ``hidden`` or a style that hides the element."""
+    for name, *values in ATTRIBUTE.findall(attributes):
+        value = "".join(values)
+        if name.lower() == "hidden" and value.lower() != "false" or name.lower() == "style" and HIDDEN_STYLE.search(value):
+            return True
+    return False
+
+
 def leaf_blocks(page: str | None) -> list[Block]:
     """The blocks of a page in order, with character references decoded and white space joined.
 
@@ -65,10 +75,10 @@ def leaf_blocks(page: str | None) -> list[Block]:
         end, tag = mark[1], (mark[2] or "").lower()
         if not tag:
             continue
-        if tag in RAW or (not end and HIDDEN_MARK.search(mark[3])) and tag not in VOID:
+        if tag in RAW or (not end and is_hidden(mark[3])) and tag not in VOID:
             if tag not in INLINE:
                 close_block()
-            if not end:
+            if not end and not (tag == "svg" and mark[3].rstrip().endswith("/")):
                 at = _skip(page, at, tag)
             continue
         if tag not in INLINE:
@@ -96,6 +106,8 @@ def _skip(page: str, at: int, tag: str) -> int:
     """The position after the end tag that belongs to an element whose content is left out."""
     depth = 1
     for mark in re.compile(rf"<(/?){re.escape(tag)}\b[^>]*>", re.I).finditer(page, at):
+        if tag == "svg" and mark[0].endswith("/>"):
+            continue
         depth += -1 if mark[1] else (tag not in ("script", "style", "title", "textarea"))
         if not depth:
             return mark.end()
