@@ -20,8 +20,8 @@ HEX = r"[0-9a-f]{32,}"
 
 # Weak kinds, each with the strong or weak kinds that complete it to a usable credential.
 KEY = r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])(?=[0-9a-z+/]*[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"
-IDENTIFIER = r"""(?i:(?:client_id|account_id|user_?name|user|login)["']?\x20{0,4}[:=]\x20{0,4}["']?)[A-Za-z0-9_.@-]{3,64}"""
-ENDPOINT = r"(?:https?|jdbc:[a-z]{2,12}|postgres|mysql|mongodb|redis|amqp|ftp)://[A-Za-z0-9_.:@/?&=%-]{4,256}"
+IDENTIFIER = r"""(?i:(?:client_id|account_id|user_?name|user|login)["']?\x20{0,4}[:=]\x20{0,4}["']?)[A-Za-z0-9_.@-]{3,}"""
+ENDPOINT = r"(?:https?|jdbc:[a-z]{2,12}|postgres|mysql|mongodb|redis|amqp|ftp)://[A-Za-z0-9_.:@/?&=%+~-]{4,}"
 COMPLEMENTS = {
     "key": ("access", "identifier", "endpoint"),
     "identifier": ("assign", "hex", "key"),
@@ -67,14 +67,16 @@ def _linked(spans: Column, scope: int) -> Column:
     """Keep strong spans, and weak ones with a complementary part at most ``scope`` characters away.
 
     Spans are sorted by start and a scope holds a bounded number of them, so
-    each weak span looks only at its neighbours in the sorted array.
+    each weak span looks only at its neighbours in the sorted array, at more of
+    them the longer it is.
     """
     # Matches of one kind never overlap and the shortest has eight characters.
     reach = scope // 8 * len(ORDER)
 
     def keep(x: Column, i: Column) -> Column:
         first = F.greatest(i - reach, F.lit(0))
-        near = F.slice(spans, first + 1, F.lit(2 * reach + 1))
+        inside = F.floor((x["end"] - x["start"]) / 8).cast("int") * len(ORDER)
+        near = F.slice(spans, first + 1, inside + 2 * reach + 1)
         complete = F.lit(False)
         for kind, parts in COMPLEMENTS.items():
             complete = complete | ((x["rank"] == ORDER.index(kind)) & F.exists(
