@@ -20,16 +20,27 @@ from shelfline.session import table_path
 
 BLOCK = 1024
 DICTIONARY_BYTES = 65_536
+PIECE_BYTES = 300
 
 
 def build_dictionary(texts: list[str], size: int = DICTIONARY_BYTES) -> bytes:
-    """A dictionary of at most ``size`` bytes with a share of every text, spread evenly over the texts."""
-    blobs = [t.encode("utf-8", "replace") for t in texts]
+    """A dictionary of at most ``size`` bytes, in pieces from places spread over the texts and within them."""
+    blobs = [b for t in texts if (b := t.encode("utf-8", "replace"))]
     if not blobs:
         return b""
-    share = max(64, size // len(blobs))
-    step = max(1, len(blobs) * share // size)
-    return b"".join(b[:share] for b in blobs[::step])[:size]
+    count = size * len(blobs) // sum(min(len(b), PIECE_BYTES) for b in blobs)
+    used = blobs if len(blobs) <= count else [blobs[i * len(blobs) // count] for i in range(count)]
+    pieces = []
+    for i, b in enumerate(used):
+        each = count // len(used)
+        if len(b) <= each * PIECE_BYTES:
+            pieces.append(b)
+            continue
+        # Steps by the golden ratio reach openings, middles and ends alike.
+        shift = i * 0.618034 % 1
+        starts = [int((j + shift) / each * (len(b) - PIECE_BYTES)) for j in range(each)]
+        pieces.extend(b[at:at + PIECE_BYTES] for at in starts)
+    return b"".join(pieces)[:size]
 
 
 class CompressionClassifier:
