@@ -10,6 +10,7 @@ the two pieces, which leaves exactly the segmentation that merging gives.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from collections.abc import Iterator
@@ -346,7 +347,27 @@ def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
     return found.select("doc_id", F.when(F.col("piece_ids").isNull(), 0).otherwise(F.size("piece_ids")).cast("long").alias("n_pieces"), "piece_ids")
 
 
-def encode_job(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
-    """Encode every document with the model file given, by default ``piece_bpe_32k.model`` in TOKENIZER_DIR."""
-    return encode_documents(spark.read.parquet(table_path(tables_dir, "documents")),
-                            model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+def with_decoded(encoded: DataFrame, model_file: str) -> DataFrame:
+    """The same rows with ``decoded_chars`` and ``decoded_sha256`` of the text that ``piece_ids`` decode to."""
+    vocabulary = load_vocabulary(model_file)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(i, ROWS_AT_ONCE) for i in range(0, batch.num_rows, ROWS_AT_ONCE)):
+                texts = decode_texts(part["piece_ids"].to_pylist(), vocabulary)
+                sizes = pa.array([None if t is None else len(t) for t in texts], pa.int64())
+                digests = pa.array([None if t is None else hashlib.sha256(t.encode()).hexdigest() for t in texts], pa.string())
+                yield pa.RecordBatch.from_arrays([*part.columns, sizes, digests],
+                                                 names=[*part.schema.names, "decoded_chars", "decoded_sha256"])
+
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in encoded.schema)
+    return encoded.mapInArrow(run, f"{kinds}, decoded_chars long, decoded_sha256 string")
+
+
+def round_trip_job(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
+    """Encode every document and decode its pieces again.
+
+    The model file is the one given, by default ``piece_bpe_32k.model`` in TOKENIZER_DIR.
+    """
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return with_decoded(encode_documents(spark.read.parquet(table_path(tables_dir, "documents")), model_file), model_file)
