@@ -292,6 +292,24 @@ def numbered(documents: DataFrame) -> DataFrame:
     return written(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
 
 
+def sharing_segments(keys: DataFrame, about: DataFrame) -> DataFrame:
+    """Bring sets with a common segment together: ``group, tile, id, size, sketch``.
+
+    Keys are counted and joined from one exchange, the largest of the whole
+    search; a key's rows are two numbers each and are only streamed through.
+    Both columns are filtered up front, because the join would otherwise add a
+    filter to one side only and the exchange would be made twice.
+    """
+    keys = keys.where("id IS NOT NULL AND key IS NOT NULL").repartition("key")
+    shared = keys.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("who")).where("n > 1")
+    # Segments on which exactly the same sets agree bring up the same candidates; one of them is enough.
+    shared = shared.groupBy("n", "who").agg(F.min("key").alias("key"))
+    blocks = F.ceil(F.col("n") / TILE_SETS)
+    return (keys.join(shared, "key").select("key", "id", F.explode(tiles(F.col("id"), blocks)).alias("tile"))
+            .join(about, "id")
+            .select(F.col("key").alias("group"), "tile", "id", "size", "sketch"))
+
+
 def row_classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """``id, doc_id, n_shingles, component_id, kept`` of numbered rows.
 
@@ -311,15 +329,7 @@ def row_classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
     repeats = sets.select("id", "digest").join(distinct, "digest").where("id > first").select("id")
     first = without_ids(sets.where("size > 0").select("id", "size", "sketch", "keys"), repeats, "id")
     about = first.select("id", "size", "sketch")
-    # Counted and joined from one exchange; a key's rows are two numbers each and are only streamed through.
-    keys = first.select("id", F.explode("keys").alias("key")).where("key IS NOT NULL").repartition("key")
-    shared = keys.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("who")).where("n > 1")
-    # Segments on which exactly the same sets agree bring up the same candidates; one of them is enough.
-    shared = shared.groupBy("n", "who").agg(F.min("key").alias("key"))
-    blocks = F.ceil(F.col("n") / TILE_SETS)
-    met = (keys.join(shared, "key").select("key", "id", F.explode(tiles(F.col("id"), blocks)).alias("tile"))
-           .join(about, "id")
-           .select(F.col("key").alias("group"), "tile", "id", "size", "sketch"))
+    met = sharing_segments(first.select("id", F.explode("keys").alias("key")), about)
     candidates = by_group(met, _sketch_links(similarity), *map(F.col, ("id", "size", "sketch")))
     groups = connected_components(candidates, "a", "b", "id").withColumnRenamed("component", "group")
 

@@ -30,12 +30,18 @@ WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 NONE = -1
 BYTES_FROM = 1 << 30
 ROWS_AT_ONCE = 2000
+LONG_WORD = 64
 
 
 def codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
 
 
+def pairs(letters: np.ndarray) -> np.ndarray:
+    """Each letter and the one after it as one number."""
+    return (letters[:-1].astype(np.uint64) << np.uint64(32)) | letters[1:]
+
+
 def prefix_hashes(rows: np.ndarray) -> np.ndarray:
     """Polynomial hashes of all beginnings of equally long rows of code points, modulo 2**64."""
     out = np.zeros((rows.shape[0], rows.shape[1] + 1), dtype=np.uint64)
@@ -68,6 +74,8 @@ class Vocabulary:
         if len(np.unique(self.keys)) != len(self.keys):
             raise ValueError("two vocabulary pieces are equal or share a hash")
         self.scores = np.asarray(scores, dtype=np.float64)
+        within = codes("".join(pieces[i] + "\n" for i in usable))
+        self.neighbours = np.unique(pairs(within))
         if merges:
             self._order_merges(usable)
 
@@ -206,7 +214,36 @@ class Ragged:
         return self.flat[np.repeat(shift, sizes) + np.arange(sizes.sum())]
 
 
-def encode_words(words: list[str], vocabulary: Vocabulary, cells: int = 4_000_000) -> Ragged:
+def cut_long_words(words: list[str], vocabulary: Vocabulary) -> tuple[list[str], np.ndarray]:
+    """The parts of all words in order, and the number of the word each part belongs to.
+
+    Words over ``LONG_WORD`` letters, such as lines of a script without spaces,
+    are cut between letters that stand side by side in no piece: no piece
+    crosses there, so the parts can be segmented by themselves.
+    """
+    parts, owners = [], []
+    for number, word in enumerate(words):
+        if len(word) <= LONG_WORD:
+            parts.append(word)
+            owners.append(number)
+            continue
+        beside = pairs(codes(word))
+        at = np.minimum(np.searchsorted(vocabulary.neighbours, beside), len(vocabulary.neighbours) - 1)
+        cuts = np.flatnonzero(vocabulary.neighbours[at] != beside) + 1
+        ends = [0, *cuts.tolist(), len(word)]
+        parts.extend(word[a:b] for a, b in zip(ends, ends[1:]))
+        owners.extend([number] * (len(ends) - 1))
+    return parts, np.array(owners, dtype=np.int64)
+
+
+def encode_words(words: list[str], vocabulary: Vocabulary) -> Ragged:
+    """Pieces of every word."""
+    parts, owners = cut_long_words(words, vocabulary)
+    found = encode_parts(parts, vocabulary)
+    return Ragged(found.flat, np.bincount(owners, weights=found.sizes, minlength=len(words)).astype(np.int64))
+
+
+def encode_parts(words: list[str], vocabulary: Vocabulary, cells: int = 4_000_000) -> Ragged:
     """Pieces of every word; words of one length are segmented together, at most ``cells`` letters at a time."""
     lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
     order, flats, counts = [], [], []
@@ -288,19 +325,25 @@ class Encoder:
         return Ragged(self.known.take(np.concatenate(words)) if words else self.known.flat[:0], sizes)
 
 
-def decode_texts(encoded: list[list[int] | None], vocabulary: Vocabulary) -> list[str | None]:
-    """The texts that lists of piece numbers stand for."""
-    raw = [p.replace(SPACE, " ").encode("utf-8", "replace") for p in vocabulary.pieces]
-    for value, i in enumerate(vocabulary.byte_ids or []):
-        raw[i] = bytes([value])
-    out = []
-    for ids in encoded:
-        if ids is None:
-            out.append(None)
-            continue
-        text = b"".join([raw[i] for i in ids]).decode("utf-8", "replace")
-        out.append(text[1:] if vocabulary.dummy_prefix and text.startswith(" ") else text)
-    return out
+class Decoder:
+    """Puts texts together from lists of piece numbers, without a Python number for each piece."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        raw = [p.replace(SPACE, " ").encode("utf-8", "replace") for p in vocabulary.pieces]
+        for value, i in enumerate(vocabulary.byte_ids or []):
+            raw[i] = bytes([value])
+        self.raw = np.array(raw, dtype=object)
+        self.dummy_prefix = vocabulary.dummy_prefix
+
+    def decode(self, encoded: pa.ListArray) -> list[str | None]:
+        """The texts that lists of piece numbers stand for; null stays null."""
+        offsets, flat = encoded.offsets.to_numpy(), encoded.values.to_numpy()
+        out = []
+        for start, end, missing in zip(offsets, offsets[1:], encoded.is_null()):
+            text = b"".join(self.raw[flat[start:end]].tolist()).decode("utf-8", "replace")
+            text = text[1:] if self.dummy_prefix and text.startswith(" ") else text
+            out.append(None if missing.as_py() else text)
+        return out
 
 
 def _as_lists(found: Ragged, texts: pa.Array) -> pa.Array:
@@ -330,10 +373,11 @@ def encode_column(frame: DataFrame, vocabulary: Vocabulary, key: str = "doc_id",
 
 def decode_column(frame: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", ids: str = "piece_ids") -> DataFrame:
     """One row per input row: ``key`` and ``text``, put together from its pieces; null stays null."""
+    decoder = Decoder(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pa.array(decode_texts(batch[1].to_pylist(), vocabulary), pa.string())
+            texts = pa.array(decoder.decode(batch[1]), pa.string())
             yield pa.RecordBatch.from_arrays([batch[0], texts], names=["key", "text"])
 
     chosen = frame.select(F.col(key).alias("key"), F.col(ids).alias("ids"))
@@ -349,12 +393,12 @@ def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
 
 def with_decoded(encoded: DataFrame, model_file: str) -> DataFrame:
     """The same rows with ``decoded_chars`` and ``decoded_sha256`` of the text that ``piece_ids`` decode to."""
-    vocabulary = load_vocabulary(model_file)
+    decoder = Decoder(load_vocabulary(model_file))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, ROWS_AT_ONCE) for i in range(0, batch.num_rows, ROWS_AT_ONCE)):
-                texts = decode_texts(part["piece_ids"].to_pylist(), vocabulary)
+                texts = decoder.decode(part["piece_ids"])
                 sizes = pa.array([None if t is None else len(t) for t in texts], pa.int64())
                 digests = pa.array([None if t is None else hashlib.sha256(t.encode()).hexdigest() for t in texts], pa.string())
                 yield pa.RecordBatch.from_arrays([*part.columns, sizes, digests],
