@@ -8,7 +8,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ["departments", "aisles", "location_areas", "store_types", "stores", "products",
-          "shoppers", "purchases", "stock_responses", "product_snapshots", "landed_files"]
+          "shoppers", "purchases", "past_purchases", "stock_responses", "product_snapshots", "shopper_snapshots",
+          "landed_files", "documents", "labels", "pages"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
