@@ -14,6 +14,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 NONE = -1
 BYTES_FROM = 1 << 30
-ROWS_AT_ONCE = 2000
+ROWS_AT_ONCE = 1000
 LONG_WORD = 64
 
 
@@ -243,7 +244,7 @@ def encode_words(words: list[str], vocabulary: Vocabulary) -> Ragged:
     return Ragged(found.flat, np.bincount(owners, weights=found.sizes, minlength=len(words)).astype(np.int64))
 
 
-def encode_parts(words: list[str], vocabulary: Vocabulary, cells: int = 4_000_000) -> Ragged:
+def encode_parts(words: list[str], vocabulary: Vocabulary, cells: int = 1_000_000) -> Ragged:
     """Pieces of every word; words of one length are segmented together, at most ``cells`` letters at a time."""
     lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
     order, flats, counts = [], [], []
@@ -301,7 +302,7 @@ def spell_out(found: Ragged, vocabulary: Vocabulary) -> Ragged:
 class Encoder:
     """Encodes texts and keeps the pieces of recently seen words, at most ``remember`` of them."""
 
-    def __init__(self, vocabulary: Vocabulary, remember: int = 1_000_000):
+    def __init__(self, vocabulary: Vocabulary, remember: int = 250_000):
         self.vocabulary, self.remember = vocabulary, remember
         self._forget()
 
@@ -319,7 +320,7 @@ class Encoder:
         for text in texts:
             found = WORD.findall(first + text.replace(" ", SPACE)) if text else ()
             words.append(np.fromiter([numbers.setdefault(w, len(numbers)) for w in found], dtype=np.int64, count=len(found)))
-        fresh = spell_out(encode_words(list(numbers)[start:], self.vocabulary), self.vocabulary)
+        fresh = spell_out(encode_words(list(islice(numbers, start, None)), self.vocabulary), self.vocabulary)
         self.known = Ragged(np.concatenate([self.known.flat, fresh.flat]), np.concatenate([self.known.sizes, fresh.sizes]))
         sizes = np.array([self.known.sizes[w].sum() for w in words], dtype=np.int64)
         return Ragged(self.known.take(np.concatenate(words)) if words else self.known.flat[:0], sizes)
@@ -361,6 +362,7 @@ def encode_column(frame: DataFrame, vocabulary: Vocabulary, key: str = "doc_id",
     encoder = Encoder(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()  # a reused worker still holds what earlier tasks needed
         for batch in batches:
             for part in (batch.slice(i, ROWS_AT_ONCE) for i in range(0, batch.num_rows, ROWS_AT_ONCE)):
                 ids = _as_lists(encoder.encode(part[1].to_pylist()), part[1])
