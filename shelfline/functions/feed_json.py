@@ -9,7 +9,9 @@ parsed at most twice and no element leaves the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Fields of a feed element, as text; store_id is converted afterwards so a
@@ -24,6 +26,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def accept_repeated_fields(spark: SparkSession) -> None:
+    """Let an object repeat a field name, as JSON allows; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def strict_json(body) -> Column:
     """The one JSON value a body consists of, as a variant; null for anything else.
 
@@ -36,16 +43,19 @@ def strict_json(body) -> Column:
     return F.when(F.size(values) == 1, F.element_at(values, 1))
 
 
+def json_values(body) -> Column:
+    """The elements of a JSON array body as variants; null unless the body is an array."""
+    return F.try_variant_get(strict_json(body), "$", "array<variant>")
+
+
 def json_elements(body) -> Column:
     """The elements of a JSON array body as JSON text; null unless the body is an array."""
-    is_array = F.startswith(F.schema_of_variant(strict_json(body)), F.lit("ARRAY"))
-    return F.when(is_array, F.from_json(_col(body), "array<string>"))
+    return F.when(json_values(body).isNotNull(), F.from_json(_col(body), "array<string>"))
 
 
-def has_odd_element(body) -> Column:
-    """Whether an array body has an element that is not an object."""
-    values = F.try_variant_get(strict_json(body), "$", "array<variant>")
-    return F.exists(values, lambda e: ~F.coalesce(F.startswith(F.schema_of_variant(e), F.lit("OBJECT")), F.lit(False)))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def extract_json_key(element, field: str = "product_id") -> Column:
@@ -66,39 +76,46 @@ def explode_json_array(df: DataFrame, body: str = "body") -> DataFrame:
     return df.select("*", F.posexplode(json_elements(body)).alias("pos", "element"))
 
 
-def serialize_json(df: DataFrame) -> Column:
-    """A row rendered as one line of JSON, keeping null fields."""
-    return F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
-
-
 def format_load_date(ts) -> Column:
     """A timestamp or date reduced to its ``YYYY-MM-DD`` partition key."""
     return F.date_format(_col(ts), "yyyy-MM-dd")
 
 
+def reply_summary(auth_status="auth_status", status="status", body="body") -> Column:
+    """``outcome, elements, keys`` of one poll, from a reply that is parsed once as values and once as texts.
+
+    The outcome is the first failing check, or ``ok``.  Elements and distinct
+    key texts are counted for every array body, else null.
+    """
+
+    def judge(reply: Column) -> Column:
+        values, texts = reply["values"], reply["texts"]
+        keys = F.transform(texts, lambda e: extract_json_key(e))
+        # Only an object can be read as a map.
+        odd = F.exists(values, lambda e: F.try_variant_get(e, "$", "map<string,variant>").isNull())
+        outcome = (F.when(_col(auth_status) != 200, "auth_failed")
+                   .when(_col(status) == 404, "not_found")
+                   .when(_col(status).isNull() | (_col(status) != 200), "server_error")
+                   .when(~reply["valid"], "invalid_json")
+                   .when(values.isNull(), "not_array")
+                   .when(F.size(values) == 0, "empty")
+                   .when(F.exists(keys, lambda k: k.isNull()) | odd, "missing_key")
+                   .otherwise("ok"))
+        count = lambda a: F.when(a.isNotNull(), F.size(a)).cast("int")
+        return F.struct(outcome.alias("outcome"), count(values).alias("elements"),
+                        count(F.array_distinct(F.filter(keys, lambda k: k.isNotNull()))).alias("keys"))
+
+    def read(value: Column) -> Column:
+        values = F.try_variant_get(value, "$", "array<variant>")
+        texts = F.when(values.isNotNull(), F.from_json(_col(body), "array<string>"))
+        return F.struct(value.isNotNull().alias("valid"), values.alias("values"), texts.alias("texts"))
+
+    return _once(_once(strict_json(body), read), judge)
+
+
 def fetch_outcome(auth_status="auth_status", status="status", body="body") -> Column:
     """Classify one poll: the first failing check, or ``ok``."""
-    elems = json_elements(body)
-    bad_key = F.exists(elems, lambda e: extract_json_key(e).isNull())
-    return (F.when(_col(auth_status) != 200, "auth_failed")
-             .when(_col(status) == 404, "not_found")
-             .when(_col(status).isNull() | (_col(status) != 200), "server_error")
-             .when(strict_json(body).isNull(), "invalid_json")
-             .when(elems.isNull(), "not_array")
-             .when(F.size(elems) == 0, "empty")
-             .when(bad_key | has_odd_element(body), "missing_key")
-             .otherwise("ok"))
-
-
-def element_count(body="body") -> Column:
-    """Array length of the body, null when it is not an array."""
-    return F.size(json_elements(body))
-
-
-def distinct_key_count(body="body") -> Column:
-    """Distinct non-null key texts among the body's elements; null when not an array."""
-    keys = F.transform(json_elements(body), lambda e: extract_json_key(e))
-    return F.size(F.array_distinct(F.filter(keys, lambda k: k.isNotNull())))
+    return reply_summary(auth_status, status, body)["outcome"]
 
 
 def fetch_succeeded(outcome="outcome") -> Column:

@@ -31,6 +31,7 @@ SCHEMA = ("fetch_id bigint, request_date date, fetched_at timestamp, auth_status
 
 def http_transport(method, url, headers, body, params):
     """Plain HTTP through urllib; returns (status, text), status 0 when no reply came."""
+    import http.client
     import urllib.error
     import urllib.parse
     import urllib.request
@@ -44,7 +45,7 @@ def http_transport(method, url, headers, body, params):
             return resp.status, resp.read().decode("utf-8")
     except urllib.error.HTTPError as err:
         return err.code, err.read().decode("utf-8", errors="replace")
-    except OSError:  # refused, unreachable or timed out
+    except (OSError, http.client.HTTPException, UnicodeDecodeError):  # refused, timed out, cut short or not text
         return 0, ""
 
 
@@ -74,25 +75,28 @@ class FeedReader(DataSourceReader):
         return [_DatePartition(d) for d in self.dates]
 
     def read(self, partition):
-        opts = self.options
-        transport = load_transport(opts.get("transport", "shelfline.sources.feed_source:http_transport"))
-        date = partition.request_date
-        fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        fid = fetch_id_for(opts.get("run_id", ""), date)
-        auth_status, auth_text = transport("POST", opts["auth_url"],
-                                           {"Content-Type": "application/json"},
-                                           opts.get("auth_secret", "{}"), None)
-        if auth_status != 200:
-            yield (fid, dt.date.fromisoformat(date), fetched_at, auth_status, None, None)
-            return
-        try:
-            token = json.loads(auth_text)["access_token"]
-        except (ValueError, KeyError, TypeError):
-            yield (fid, dt.date.fromisoformat(date), fetched_at, 502, None, None)
-            return
-        status, text = transport("GET", opts["data_url"], {"Authorization": f"JWT {token}"},
-                                 None, {"date": date})
-        yield (fid, dt.date.fromisoformat(date), fetched_at, auth_status, status, text)
+        yield poll(self.options, partition.request_date)
+
+
+def poll(options: dict, date: str, asked_at: dt.datetime | None = None) -> tuple:
+    """Ask for one date: a token first, then the data.  One poll row, whatever comes back.
+
+    ``asked_at`` is the moment a scheduled poll was due; the request carries it
+    as its ``Date``.
+    """
+    transport = load_transport(options.get("transport") or "shelfline.sources.feed_source:http_transport")
+    asked_at = asked_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    row = (fetch_id_for(f"{options.get('run_id', '')}{asked_at if 'run_id' not in options else ''}", date), dt.date.fromisoformat(date), asked_at)
+    sent = {"Date": asked_at.strftime("%a, %d %b %Y %H:%M:%S GMT")}
+    auth_status, auth_text = transport("POST", options["auth_url"], {"Content-Type": "application/json", **sent},
+                                       options.get("auth_secret", "{}"), None)
+    if auth_status != 200:
+        return (*row, auth_status, None, None)
+    try:
+        token = json.loads(auth_text)["access_token"]
+    except (ValueError, KeyError, TypeError):
+        return (*row, 502, None, None)
+    return (*row, auth_status, *transport("GET", options["data_url"], {"Authorization": f"JWT {token}", **sent}, None, {"date": date}))
 
 
 class FeedDataSource(DataSource):

@@ -22,3 +22,10 @@ def transport(method, url, headers, body, params):
     if headers.get("Authorization") != f"JWT {TOKEN}":
         return 401, "{}"
     return REPLIES.get(params["date"], (404, '{"message":"no data"}'))
+
+
+def counting_transport(method, url, headers, body, params):
+    """The same replies; the url names a file in which every request is noted."""
+    with open(url, "a") as log:
+        log.write(f"{method}:{(params or {}).get('date', '')}\n")
+    return transport(method, url, headers, body, params)

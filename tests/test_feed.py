@@ -120,7 +120,15 @@ def test_daily_runs_never_lose_products_and_keep_all_reports(spark):
     # Made-up replies: a good one, then a missing date, then a good one for another product.
     missing = made_up_polls(spark, 404, first=5).withColumn("body", F.lit('{"message":"no data"}'))
     runs = [made_up_polls(spark, '[{"product_id":1}]', 500), missing, missing, made_up_polls(spark, '[{"product_id":2}]', first=8)]
-    got = [feed.feed_run(spark, polls, root, dt.date(2024, 1, 6 + i)).first() for i, polls in enumerate(runs)]
+    got = []
+    for i, polls in enumerate(runs):
+        day = dt.date(2024, 1, 6 + i)
+        if polls.where("status != 200").count():
+            with pytest.raises(feed.FeedFetchError):
+                feed.feed_run(spark, polls, root, day)
+        else:
+            feed.feed_run(spark, polls, root, day)
+        got.append(feed.read_feed_runs(spark, root).where(F.col("run_date") == day).first())
     assert [(r.polls, r.failed_polls, r.message, r.landed_keys) for r in got] == [
         (2, 1, None, 1), (1, 1, "no data", 1), (1, 1, "no data", 1), (1, 0, None, 2)]
     report = spark.read.parquet(f"{root}/{feed.FAILURES}").collect()
