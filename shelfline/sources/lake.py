@@ -168,6 +168,15 @@ def write_small_file(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not commit {path}")
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a finished folder, so that readers see all of it or nothing."""
+    jvm = spark.sparkContext._jvm
+    source = jvm.org.apache.hadoop.fs.Path(path)
+    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(source, jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"could not move {path} to {target}")
+
+
 def file_names(spark: SparkSession, path: str) -> list[str]:
     """Names in a folder, without hidden ones; none if the folder does not exist."""
     jvm = spark.sparkContext._jvm
