@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 
 from shelfline.operators.keyed import keep_last_by_key, snapshot_diff, upsert_by_key
-from shelfline.operators.merge import keep_greatest, merge_into, read_merged, replace_keys
+from shelfline.operators.updates import add_run, current_rows
 from shelfline.plans.quality import keep_last_lines
 from shelfline.session import scratch_dir
 from shelfline.sources import lake
@@ -41,44 +41,32 @@ def test_snapshot_diff_kinds(spark):
     assert got == [(1, "delete", 1, None), (2, "update", 1, 2), (3, "insert", None, 3)]
 
 
-def test_merge_into_matches_keep_last_whatever_the_batches(spark):
-    rows = [(k % 7, k % 3, k, T + dt.timedelta(hours=k % 11)) for k in range(60)] + [(None, 1, 1, T)]
+def test_runs_match_keep_last_whatever_the_batches(spark):
+    rows = [(k % 7, k % 3, k, T + dt.timedelta(hours=k % 11)) for k in range(60)]
     df = spark.createDataFrame(rows, SCHEMA)
     expected = sorted(map(tuple, keep_last_by_key(df, ["k", "j"], ["t", "v"]).collect()), key=str)
     target = scratch_dir(spark, "test") + "/t"
-    keyed = df.where("k IS NOT NULL AND j IS NOT NULL")
-    for lo in range(0, 60, 17):
-        batch = keyed.where(f"v >= {lo} AND v < {lo + 17}")
-        merge_into(spark, target, batch, ["k", "j"], keep_greatest(["k", "j"], ["t", "v"]), buckets=4)
-        merge_into(spark, target, batch, ["k", "j"], keep_greatest(["k", "j"], ["t", "v"]), buckets=4)
-    got = sorted(map(tuple, read_merged(spark, target).select("k", "j", "v", "t").collect()), key=str)
+    for run in (3, 1, 0, 2, 1):
+        add_run(df.where(f"v >= {17 * run} AND v < {17 * run + 17}"), target, run)
+    got = sorted(map(tuple, current_rows(spark, target, ["k", "j"], ["t", "v"]).select("k", "j", "v", "t").collect()), key=str)
     assert got == expected
 
 
-def test_replace_keys_matches_null_keys(spark):
-    target = scratch_dir(spark, "test") + "/t"
-    a = spark.createDataFrame([(None, 1, 1, T), (1, 1, 1, T)], SCHEMA)
-    b = spark.createDataFrame([(None, 1, 2, T)], SCHEMA)
-    merge_into(spark, target, a, ["k", "j"], replace_keys(["k", "j"]), buckets=2)
-    merge_into(spark, target, b, ["k", "j"], replace_keys(["k", "j"]), buckets=2)
-    assert sorted(((r.k, r.v) for r in read_merged(spark, target).collect()), key=str) == [(1, 1), (None, 2)]
-
-
-def test_a_merge_stopped_before_its_last_step_changes_nothing(spark, monkeypatch):
+def test_a_run_replaces_its_keys_in_one_step(spark, monkeypatch):
     target = scratch_dir(spark, "test") + "/t"
     rows = lambda v, ks: spark.createDataFrame([(k, 1, v, T) for k in ks], SCHEMA)
-    merge = lambda batch: merge_into(spark, target, batch, ["k", "j"], replace_keys(["k", "j"]), buckets=4)
-    state = lambda: {r.k: r.v for r in read_merged(spark, target).collect()}
-    merge(rows(1, range(20)))
+    state = lambda: {r.k: r.v for r in current_rows(spark, target, ["k", "j"]).collect()}
+    add_run(rows(1, [None, *range(20)]), target, 0)
 
     def stop(*_):
         raise OSError("stopped")
 
     with monkeypatch.context() as m:
-        m.setattr(lake, "write_small_file", stop)
+        m.setattr(lake, "move", stop)
         with pytest.raises(OSError):
-            merge(rows(2, range(5, 30)))
-    assert state() == {k: 1 for k in range(20)}
-    merge(rows(2, range(5, 30)))
-    merge(rows(3, [0]))
-    assert state() == {0: 3} | {k: 1 for k in range(1, 5)} | {k: 2 for k in range(5, 30)}
+            add_run(rows(2, [None, *range(5, 30)]), target, 1)
+    assert state() == {k: 1 for k in (None, *range(20))}
+    add_run(rows(2, [None, *range(5, 30)]), target, 1)
+    add_run(rows(9, range(40)), target, 1)  # added before
+    add_run(rows(3, [0]), target, 10)
+    assert state() == {0: 3, None: 2} | {k: 1 for k in range(1, 5)} | {k: 2 for k in range(5, 30)}
