@@ -9,6 +9,8 @@ stands within the same scope, a window of characters around them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +31,26 @@ COMPLEMENTS = {
 }
 
 SCOPE_CHARS = 256
+PART = 128
 ORDER = ("assign", "access", "hex", "key", "identifier", "endpoint")
 
 
+def _parts(items: Column) -> Column:
+    """An array that is not empty, cut into arrays of bounded length."""
+    return F.transform(F.sequence(F.lit(0), F.floor((F.size(items) - 1) / PART).cast("int")), lambda i: F.slice(items, i * PART + 1, PART))
+
+
+def _walk(items: Column, empty: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """Go through an array with ``step(acc, item)``; ``acc`` holds a position ``at`` and the list ``out`` made so far.
+
+    Every step copies the list, so it is made in parts of bounded length.
+    """
+    acc = lambda at, out: F.struct(at.alias("at"), out.alias("out"))
+    return F.aggregate(_parts(items), acc(F.lit(0), F.slice(F.array(empty), 1, 0)), lambda whole, part: F.aggregate(
+        part, acc(whole["at"], empty), step, lambda done: acc(done["at"], F.concat(whole["out"], F.array(done["out"])))),
+        lambda whole: acc(whole["at"], F.flatten(whole["out"])))
+
+
 def _spans(text: Column, kind: str, pattern: str) -> Column:
     """Spans of all leftmost non-overlapping matches, in code points.
 
@@ -43,7 +62,6 @@ def _spans(text: Column, kind: str, pattern: str) -> Column:
     lengths = F.zip_with(gaps, found, lambda g, m: F.struct(F.length(g).alias("gap"), F.length(m).alias("size")))
     rank = ORDER.index(kind)
     empty = F.array().cast("array<struct<start:int,rank:int,end:int>>")
-    start = F.struct(F.lit(0).alias("at"), empty.alias("out"))
 
     def step(acc: Column, x: Column) -> Column:
         begin = acc["at"] + x["gap"]
@@ -51,7 +69,7 @@ def _spans(text: Column, kind: str, pattern: str) -> Column:
         return F.struct((begin + F.coalesce(x["size"], F.lit(0))).alias("at"),
                         F.when(x["size"].isNull(), acc["out"]).otherwise(F.concat(acc["out"], F.array(span))).alias("out"))
 
-    spans = F.aggregate(lengths, start, step, lambda acc: acc["out"])
+    spans = _walk(lengths, empty, step)["out"]
     if kind == "assign":
         # Too short a value is no secret; the match still takes up its place.
         values = F.regexp_extract_all(text, F.lit(pattern), F.lit(1))

@@ -2,10 +2,12 @@
 
 Vectors are dealt into shards.  In each shard they are projected to a few
 dimensions and put into a kd-tree.  A query walks through the tree's leaves in
-order of their distance in the projection and verifies what they hold with the
+order of their distance in the projection and verifies their vectors with the
 true inner product.  The ratio of a projected to a true distance follows a
-chi-square law, so the walk ends once a closer vector would very unlikely be
-projected as far away as the next leaf.
+chi-square law.  A vector is therefore left out, and the walk ends at a leaf, as
+soon as anything nearer than the neighbours found so far would very unlikely be
+projected that far away: of all true neighbours about the share ``CONFIDENCE``
+or more is found.
 """
 
 from __future__ import annotations
@@ -19,8 +21,8 @@ from pyspark.sql import functions as F
 
 from shelfline.session import table_path
 
-PROJECTED = 8
-CONFIDENCE = 0.95
+PROJECTED = 16
+CONFIDENCE = 0.9
 LEAF = 256
 SHARD_ROWS = 16_384
 QUERY_ROWS = 1024
@@ -51,9 +53,11 @@ def kd_leaves(points: np.ndarray, size: int = LEAF) -> list[np.ndarray]:
 
 
 def search(queries: np.ndarray, vectors: np.ndarray, k: int, confidence: float = CONFIDENCE,
-           seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
+           seed: int = 7) -> tuple[np.ndarray, np.ndarray, int]:
     """Positions and inner products of the ``k`` best vectors found for each query, in no order; -1 where there are fewer.
 
+    The last value is the number of inner products computed.
+
     One more component turns the largest inner product into the least
     distance: it gives all vectors the same length and is zero for queries.
     """
@@ -72,20 +76,26 @@ def search(queries: np.ndarray, vectors: np.ndarray, k: int, confidence: float =
     bound = chi_square_bound(confidence, PROJECTED)
     best = np.full((len(queries), k), -np.inf)
     found = np.full((len(queries), k), -1)
-    live = np.arange(len(queries))
+    live, verified = np.arange(len(queries)), 0
+    lengths_of = lambda rows: np.einsum("ij,ij->i", rows, rows)
     for step in range(len(leaves)):
         visited = order[live, step]
         # Squared distance to the k-th best so far, from its inner product.
         reach = 2 * norms.max() - 2 * best[live].min(axis=1) * scale[live]
         going = ~(away[live, visited] > bound * reach)
-        live, visited = live[going], visited[going]
+        live, visited, reach = live[going], visited[going], reach[going]
         for number in np.unique(visited):
             who, leaf = live[visited == number], leaves[number]
-            scores = np.concatenate([best[who], queries[who] @ vectors[leaf].T], axis=1)
-            names = np.concatenate([found[who], np.broadcast_to(leaf, (len(who), len(leaf)))], axis=1)
+            apart = lengths_of(places[who])[:, None] + lengths_of(points[leaf]) - 2 * places[who] @ points[leaf].T
+            asked, near = np.nonzero(apart <= bound * reach[visited == number][:, None])
+            verified += len(asked)
+            products = np.full(apart.shape, -np.inf)
+            products[asked, near] = np.einsum("ij,ij->i", queries[who[asked]], vectors[leaf[near]])
+            scores = np.concatenate([best[who], products], axis=1)
+            names = np.concatenate([found[who], np.where(products > -np.inf, leaf, -1)], axis=1)
             top = np.argpartition(-scores, k - 1, axis=1)[:, :k]
             best[who], found[who] = np.take_along_axis(scores, top, 1), np.take_along_axis(names, top, 1)
-    return found, best
+    return found, best, verified
 
 
 def _search_group(k: int, confidence: float):
@@ -103,7 +113,7 @@ def _search_group(k: int, confidence: float):
         distinct, copy_of = np.unique(vectors, axis=0, return_inverse=True)
         by_copy = np.argsort(copy_of.ravel(), kind="stable")
         starts = np.searchsorted(copy_of.ravel()[by_copy], np.arange(len(distinct) + 1))
-        found, _ = search(queries, distinct, min(k + 1, len(distinct)), confidence)
+        found, *_ = search(queries, distinct, min(k + 1, len(distinct)), confidence)
         asked, hit = np.nonzero(found >= 0)
         hit = found[asked, hit]
         # Equal vectors get equal scores here, whatever shard they are in.
