@@ -80,4 +80,6 @@ def weighted_pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping
                      .agg(F.max(F.abs(F.col("r") - F.col("old")) / F.col("r")).alias("d")).first()["d"])
         if delta is not None and delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by more than {tol} after {rounds} rounds")
     return rank.select(F.col("v"), F.col("r").alias("rank"))

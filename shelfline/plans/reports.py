@@ -163,10 +163,12 @@ def units_rollup_area_store_type(lines: DataFrame, stores: DataFrame) -> DataFra
     per_store = lines.groupBy("store_id").agg(F.count(F.lit(1)).alias("lines"),
                                               F.sum("quantity").alias("units"))
     dims = stores.select("store_id", "area_id", "store_type_id")
-    joined = per_store.join(dims, "store_id", "left")
-    rolled = (joined.rollup("area_id", "store_type_id")
+    joined = per_store.join(dims, "store_id", "left").select("area_id", "store_type_id", "lines", "units")
+    # An empty row, so that there is a grand total even without lines; it makes no other group.
+    none = lines.sparkSession.range(1).select(*[F.lit(None).cast(t).alias(c) for c, t in joined.dtypes])
+    rolled = (joined.unionByName(none).rollup("area_id", "store_type_id")
                     .agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"),
-                         F.grouping_id().alias("_gid")))
+                         F.grouping_id().alias("_gid")).where("lines > 0 OR _gid = 3"))
     level = (F.when(F.col("_gid") == 0, "area_type").when(F.col("_gid") == 1, "area")
               .otherwise("all"))
     return rolled.select(level.alias("level"), "area_id", "store_type_id",
