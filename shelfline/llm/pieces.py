@@ -10,6 +10,8 @@ the two pieces, which leaves exactly the segmentation that merging gives.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import hashlib
 import os
 import re
@@ -347,6 +349,15 @@ class Decoder:
         return out
 
 
+def give_back_memory() -> None:
+    """Return to the system what earlier tasks of a reused worker needed and it still holds."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    libc = ctypes.CDLL(None)
+    if hasattr(libc, "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def _as_lists(found: Ragged, texts: pa.Array) -> pa.Array:
     offsets = np.r_[0, np.cumsum(found.sizes)].astype(np.int32)
     lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(found.flat.astype(np.int32)))
@@ -362,7 +373,7 @@ def encode_column(frame: DataFrame, vocabulary: Vocabulary, key: str = "doc_id",
     encoder = Encoder(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pa.default_memory_pool().release_unused()  # a reused worker still holds what earlier tasks needed
+        give_back_memory()
         for batch in batches:
             for part in (batch.slice(i, ROWS_AT_ONCE) for i in range(0, batch.num_rows, ROWS_AT_ONCE)):
                 ids = _as_lists(encoder.encode(part[1].to_pylist()), part[1])
