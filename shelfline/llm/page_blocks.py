@@ -7,9 +7,10 @@ import re
 from dataclasses import dataclass, field
 
 # A comment, a declaration, or a tag with its attributes; a tag cut off at the end of the page counts too.
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)", re.S)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
-ATTRIBUTE = re.compile(r"""([^\s=>"'/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+)))?""")
+# A quotation mark opens a value only right after "="; elsewhere it is a letter like others.
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*)(?:>|\Z)", re.S)
+NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"'][^\s>]*))""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=>"'/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"'][^\s>]*)))?""")
 HIDDEN_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -18,6 +19,8 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 # What a new tag ends if its end tag was left out; any block also ends a paragraph.
 SELF_ENDING = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
                "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
+# Tags that cannot stand in a list of choices or a drawing, so they end one that was left open.
+OUTSIDE = re.compile(r"</?(?:address|article|aside|blockquote|body|div|dl|fieldset|footer|form|h[1-6]|header|li|main|nav|ol|p|pre|section|table|td|ul)\b", re.I)
 
 
 @dataclass
@@ -49,7 +52,7 @@ def leaf_blocks(page: str | None) -> list[Block]:
     """
     page = page or ""
     blocks: list[Block] = []
-    open_: list[tuple[str, str]] = []
+    open_: list[tuple[str, str, bool]] = []
     parts: list[str] = []
     linked = at = 0
 
@@ -57,7 +60,7 @@ def leaf_blocks(page: str | None) -> list[Block]:
         nonlocal parts, linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            outer = [(t, n) for t, n in open_ if t not in INLINE]
+            outer = [(t, n) for t, n, _ in open_ if t not in INLINE]
             blocks.append(Block(text, tuple(t for t, _ in outer), tuple(n for _, n in outer), min(1.0, linked / len(text))))
         parts, linked = [], 0
 
@@ -65,9 +68,9 @@ def leaf_blocks(page: str | None) -> list[Block]:
     while at < size:
         mark = MARKUP.search(page, at)
         stop = mark.start() if mark else size
-        if stop > at:
+        if stop > at and not any(hidden for *_, hidden in open_):
             parts.append(page[at:stop])
-            if any(t == "a" for t, _ in open_):
+            if any(t == "a" for t, *_ in open_):
                 linked += stop - at
         if not mark:
             break
@@ -75,7 +78,7 @@ def leaf_blocks(page: str | None) -> list[Block]:
         end, tag = mark[1], (mark[2] or "").lower()
         if not tag:
             continue
-        if tag in RAW or (not end and is_hidden(mark[3])) and tag not in VOID:
+        if tag in RAW:
             if tag not in INLINE:
                 close_block()
             if not end and not (tag == "svg" and mark[3].rstrip().endswith("/")):
@@ -88,20 +91,29 @@ def leaf_blocks(page: str | None) -> list[Block]:
         if end:
             where = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == tag), None)
             # The end of an inline tag never closes the blocks around it.
-            if where is not None and (tag not in INLINE or all(t in INLINE for t, _ in open_[where:])):
+            if where is not None and (tag not in INLINE or all(t in INLINE for t, *_ in open_[where:])):
                 del open_[where:]
         elif tag not in VOID:
             if tag not in INLINE:
-                while open_ and open_[-1][0] in INLINE:
-                    open_.pop()
-                while open_ and open_[-1][0] in ("p", *SELF_ENDING.get(tag, ())):
-                    open_.pop()
+                _end_before(open_, tag)
             if not mark[3].rstrip().endswith("/"):
-                open_.append((tag, " ".join("".join(x) for x in NAMES.findall(mark[3])).lower()))
+                open_.append((tag, " ".join("".join(x) for x in NAMES.findall(mark[3])).lower(), is_hidden(mark[3])))
     close_block()
     return blocks
 
 
+def _end_before(open_: list[tuple[str, str, bool]], tag: str) -> None:
+    """Close what a new block ends: paragraphs and items without an end tag, and inline tags unless they hide it."""
+    ended = ("p", *SELF_ENDING.get(tag, ()))
+    while True:
+        block = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] not in INLINE), None)
+        if block is None or open_[block][0] not in ended:
+            break
+        del open_[block:]
+    while open_ and open_[-1][0] in INLINE and not open_[-1][2]:
+        open_.pop()
+
+
 def _skip(page: str, at: int, tag: str) -> int:
     """The position after the end tag that belongs to an element whose content is left out."""
     depth = 1
@@ -111,4 +123,5 @@ def _skip(page: str, at: int, tag: str) -> int:
         depth += -1 if mark[1] else (tag not in ("script", "style", "title", "textarea"))
         if not depth:
             return mark.end()
-    return len(page)
+    outside = OUTSIDE.search(page, at) if tag in ("select", "svg") else None
+    return outside.start() if outside else len(page)
