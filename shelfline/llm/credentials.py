@@ -140,16 +140,29 @@ def credential_report(documents: DataFrame, scope: int = SCOPE_CHARS) -> DataFra
 
 
 def masked_text(text: Column, spans: Column, mask: str = "[secret]") -> Column:
-    """The text with every span, and every run of overlapping spans, replaced by ``mask``."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    """The text with every span, and every run of overlapping spans, replaced by ``mask``.
 
-    def step(acc: Column, x: Column) -> Column:
-        fresh = F.array(F.substring(text, acc["at"] + 1, x["start"] - acc["at"]), F.lit(mask))
-        return F.struct(F.greatest(acc["at"], x["end"]).alias("at"),
-                        F.when((x["start"] < acc["at"]), acc["out"]).otherwise(F.concat(acc["out"], fresh)).alias("out"))
+    Finding a place in a text means counting its characters from the start, so
+    each part of the spans first cuts out its own stretch of the text.
+    """
+    state = lambda at, out: F.struct(at.alias("at"), out.alias("out"))
+    none = F.array().cast("array<string>")
+
+    def mask_part(whole: Column, part: Column) -> Column:
+        base = whole["at"]
+        stretch = F.substring(text, base + 1, F.greatest(F.array_max(F.transform(part, lambda x: x["end"])) - base, F.lit(0)))
+
+        def step(acc: Column, x: Column) -> Column:
+            fresh = F.array(F.substring(acc["stretch"], acc["at"] - base + 1, x["start"] - acc["at"]), F.lit(mask))
+            return F.struct(F.greatest(acc["at"], x["end"]).alias("at"), acc["stretch"].alias("stretch"),
+                            F.when(x["start"] < acc["at"], acc["out"]).otherwise(F.concat(acc["out"], fresh)).alias("out"))
+
+        first = F.struct(base.alias("at"), stretch.alias("stretch"), none.alias("out"))
+        return F.aggregate(part, first, step, lambda done: state(
+            done["at"], F.concat(whole["out"], F.array(F.array_join(done["out"], "")))))
 
     rest = lambda acc: F.concat(F.array_join(acc["out"], ""), F.substring(text, acc["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+    return F.when(F.size(spans) > 0, F.aggregate(_parts(spans), state(F.lit(0), none), mask_part, rest)).otherwise(text)
 
 
 def mask_credentials(documents: DataFrame, scope: int = SCOPE_CHARS) -> DataFrame:

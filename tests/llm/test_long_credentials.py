@@ -37,3 +37,14 @@ def test_a_text_with_very_many_values(spark):
     start = time.monotonic()
     assert credentials.credential_report(docs).first().n_hex == 20_000
     assert time.monotonic() - start < 20
+
+
+def test_masking_very_many_values(spark):
+    # Made-up values, only for this test.
+    value = "0123456789abcdef" * 2
+    text = "".join(f"é{i} {value} " for i in range(20_000))
+    docs = spark.createDataFrame([(1, text + "end"), (2, f"token={value} {value}")], "doc_id long, text string")
+    start = time.monotonic()
+    masked = {r.doc_id: r.text for r in credentials.mask_credentials(docs).collect()}
+    assert masked == {1: text.replace(value, "[secret]") + "end", 2: "[secret] [secret]"}
+    assert time.monotonic() - start < 20
