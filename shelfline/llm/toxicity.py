@@ -4,7 +4,7 @@ Five small transducers read the word classes of a clause: an insult, a
 threat, a person addressed, a negation and reported speech.  Their product is
 one machine, composed once, whose path weight is the clause's score: an insult
 or threat starts it, an addressed person raises it, and a negation just before
-or reported speech lowers it.  The insult vocabulary is learned from labelled
+or reported speech takes all of it away, so such a clause counts for nothing.  The insult vocabulary is learned from labelled
 texts as word beginnings that occur in toxic texts far more often than chance.
 """
 
@@ -53,22 +53,24 @@ INSULTS = Machine(1, {(0, INSULT): (0, 1.0)})
 THREATS = Machine(2, {(0, THREAT): (1, 0.0), (1, TARGET): (0, 1.0)})
 # A person followed by an insult adds weight, once per person.
 TARGETS = Machine(2, {(0, TARGET): (1, 0.0), (1, INSULT): (0, 0.5)})
-# A negation holds for the next two words.
-NEGATIONS = Machine(3, {(0, NEGATION): (1, 0.0)} | {(1, c): (2, 0.0) for c in range(6)}
-                    | {(2, c): (0, 0.0) for c in range(6)} | {(1, INSULT): (0, -0.6), (2, INSULT): (0, -0.6)})
+# What no insult or threat outweighs, however it is addressed.
+CANCEL = -1.5
+# A negation holds for the next two words; a negated threat still waits for its person.
+NEGATIONS = Machine(4, {(0, NEGATION): (1, 0.0)} | {(1, c): (2, 0.0) for c in range(6)} | {(2, c): (0, 0.0) for c in range(6)}
+                    | {(s, INSULT): (0, CANCEL) for s in (1, 2)} | {(s, THREAT): (3, 0.0) for s in (1, 2)} | {(3, TARGET): (0, CANCEL)})
 # After a reporting verb, what follows in the clause is someone else's wording.
-REPORTS = Machine(2, {(0, REPORT): (1, 0.0), (1, INSULT): (1, -0.5)})
+REPORTS = Machine(2, {(0, REPORT): (1, 0.0), (1, INSULT): (1, CANCEL), (1, TARGET): (1, CANCEL)})
 
 
 def compose(machines: list[Machine]) -> tuple[list[list[int]], list[list[float]]]:
-    """The product machine: next state and summed weight for every state and word class."""
+    """The product machine: next state and summed weight, at least zero, for every state and word class."""
     states = list(itertools.product(*(range(m.states) for m in machines)))
     number = {s: i for i, s in enumerate(states)}
     nexts, weights = [], []
     for state in states:
         steps = [[m.arcs[s, c] for m, s in zip(machines, state)] for c in range(6)]
         nexts.append([number[tuple(to for to, _ in step)] for step in steps])
-        weights.append([sum(w for _, w in step) for step in steps])
+        weights.append([max(0.0, sum(w for _, w in step)) for step in steps])
     return nexts, weights
 
 
@@ -101,7 +103,7 @@ class ToxicityGrammar:
             c = self.word_class(word)
             total += self.costs[state][c]
             state = self.nexts[state][c]
-        return max(0.0, total)
+        return total
 
     def features(self, text: str | None) -> tuple[float, float]:
         """The strongest clause and the number of scoring clauses, both damped; zeros for no text."""
