@@ -51,13 +51,45 @@ BSD3 = BSD2 + """
    contributors may be used to endorse or promote products derived from
    this software without specific prior written permission.
 """
+RESERVED_BSD3 = "All rights reserved.\n\n" + BSD3.replace("the copyright holder", "Example Labs, Inc.")
+BSD4 = BSD2 + """
+3. All advertising materials mentioning features or use of this software
+   must display the following acknowledgement:
+   This product includes software developed by Example Labs.
+""" + BSD3[len(BSD2):].replace("3.", "4.")
+LGPL = (GPL2 + HOPE).replace("version 2", "version 2.1").replace("GNU General", "GNU Lesser General").replace("This program", "This library")
+AGPL = (GPL3 + HOPE).replace("GNU General", "GNU Affero General")
+KERNEL = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License version 2 as
+published by the Free Software Foundation.
+"""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+"""
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.
+"""
+ZLIB = """This software is provided 'as-is', without any express or implied
+warranty.
+
+Permission is granted to anyone to use this software for any purpose,
+including commercial applications, and to alter it and redistribute it
+freely, subject to the following restrictions:
+"""
 NOTICES = [
     (MIT + AS_IS, "MIT"), (MIT, "MIT"), ("Released under the MIT License.", "MIT"),
     (APACHE, "Apache-2.0"), ("Licensed under the Apache License, Version 2.0.", "Apache-2.0"),
-    (GPL3 + HOPE, "GPL"), (GPL3, "GPL"), (GPL2 + HOPE, "GPL"), (GPL2, "GPL"), ("GNU General Public License, version 3.", "GPL"),
-    (BSD3, "BSD-3-Clause"), (BSD2, "BSD-2-Clause"),
-    ("This work is licensed under CC BY-NC 4.0.", "CC-BY-NC"), ("This work is licensed under CC BY-SA 4.0.", "CC-BY-SA"),
-    ("This work is licensed under CC BY 4.0.", "CC-BY"), ("All rights reserved.", "All-rights-reserved"),
+    (GPL3 + HOPE, "GPL-3.0-or-later"), (GPL3, "GPL-3.0-or-later"), (GPL2 + HOPE, "GPL-2.0-or-later"), (GPL2, "GPL-2.0-or-later"),
+    (KERNEL, "GPL-2.0-only"), ("GNU General Public License, version 3.", "GPL-3.0"), (LGPL, "LGPL-2.1-or-later"), (AGPL, "AGPL-3.0-or-later"),
+    (BSD4, "BSD-4-Clause"), (BSD3, "BSD-3-Clause"), (RESERVED_BSD3, "BSD-3-Clause"), (BSD2, "BSD-2-Clause"),
+    ("All rights reserved.\n\n" + BSD2, "BSD-2-Clause"), (ISC, "ISC"), (ISC.split(", provided")[0] + ".", "0BSD"), (MPL, "MPL-2.0"), (ZLIB, "Zlib"),
+    ("Distributed under the Boost Software License, Version 1.0.", "BSL-1.0"), ("Eclipse Public License v2.0", "EPL-2.0"),
+    ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+    ("This work is licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"), ("This work is licensed under CC BY-SA 3.0.", "CC-BY-SA-3.0"),
+    ("This work is licensed under CC BY 4.0.", "CC-BY-4.0"), ("All rights reserved.", "All-rights-reserved"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.", "CC-BY-NC-SA-4.0"),
 ]
 
 
@@ -70,3 +102,9 @@ def test_original_notices(spark):
             rows.append((len(rows), first + lines + last))
     found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.licences for r in found} == want
+
+
+def test_several_licences_stand_in_the_order_of_the_text(spark):
+    text = f"{GPL3}\nSome words.\n\nLicensed under CC BY 3.0.\n\nLicensed under CC BY 4.0.\n\n{MIT}\nAll rights reserved."
+    found = licences.find_licences(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    assert found.first().licences == ["GPL-3.0-or-later", "CC-BY-3.0", "CC-BY-4.0", "MIT", "All-rights-reserved"]
