@@ -1,5 +1,5 @@
-"""Cheap single-pass summaries of the order lines: distinct counts,
-quantiles, heavy hitters and stratified samples.
+"""Summaries of the order lines: distinct counts, quantiles, heavy hitters
+and stratified samples.
 
 All of them aggregate map-side first, so a dominant store or a staple
 product never concentrates rows in one task.
@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+ROWS_PER_CELL = 10_000
+
 
 def approx_distinct(df: DataFrame, group: str, value: str, rsd: float = 0.01,
                     name: str = "approx") -> DataFrame:
@@ -54,19 +56,26 @@ def _uniform(seed: int, columns: Sequence[str]):
 
 
 def stratified_sample(df: DataFrame, stratum: str, fraction: float, seed: int) -> DataFrame:
-    """Bernoulli sample of ``fraction`` within each stratum, at least one row per stratum.
-
-    Each row is kept when its hash-derived number is below ``fraction``; a
-    stratum with no such row keeps its row with the smallest number, found
-    by a per-stratum aggregate rather than a window, so no stratum is ever
-    gathered into one task.  Rows are assumed distinct (as silver rows are).
+    """``fraction`` of the rows of each stratum, rounded, and at least one row.
+
+    Every row has a number derived from its values; a stratum's rows with the
+    smallest numbers are drawn.  The numbers are cut into cells of about
+    ``ROWS_PER_CELL`` rows.  Counting the cells shows which of them are needed,
+    and only those rows are ranked, cell by cell, so a stratum of any size is
+    never sorted as a whole.  Null is a stratum of its own.  Rows are assumed
+    distinct (as silver rows are).
     """
     cols = df.columns
-    u = _uniform(seed, cols)
-    tagged = df.withColumn("_u", u)
-    drawn = tagged.where(F.col("_u") < fraction).select(*cols)
-    smallest = (tagged.groupBy(stratum)
-                      .agg(F.min_by(F.struct(*cols), F.col("_u")).alias("_row"), F.min("_u").alias("_min"))
-                      .where(F.col("_min") >= fraction)
-                      .select(*[F.col(f"_row.{c}").alias(c) for c in cols]))
-    return drawn.unionByName(smallest)
+    sizes = df.groupBy(F.col(stratum).alias("_stratum")).agg(F.count(F.lit(1)).alias("_n")).select(
+        "_stratum", F.ceil(F.col("_n") / ROWS_PER_CELL).alias("_cells"),
+        F.greatest(F.lit(1), F.round(F.col("_n") * fraction)).cast("long").alias("_wanted"))
+    placed = (df.withColumn("_u", _uniform(seed, cols))
+                .join(sizes, F.col(stratum).eqNullSafe(F.col("_stratum")))
+                .withColumn("_cell", F.floor(F.col("_u") * F.col("_cells"))))
+    counted = placed.groupBy("_stratum", "_cell", "_wanted").agg(F.count(F.lit(1)).alias("_held"))
+    up_to = F.sum("_held").over(Window.partitionBy("_stratum").orderBy("_cell"))
+    needed = counted.withColumn("_left", F.col("_wanted") - up_to + F.col("_held")).where("_left > 0").select(
+        F.col("_stratum").alias("_s"), F.col("_cell").alias("_c"), "_left")
+    rank = F.row_number().over(Window.partitionBy("_stratum", "_cell").orderBy("_u", *cols))
+    return (placed.join(needed, F.col("_stratum").eqNullSafe(F.col("_s")) & (F.col("_cell") == F.col("_c")))
+                  .withColumn("_rank", rank).where("_rank <= _left").select(*cols))

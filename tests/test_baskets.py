@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfline.operators.graph import connected_components, weighted_pagerank
+from shelfline.operators import sketches
 from shelfline.operators.sketches import stratified_sample
 from shelfline.plans import baskets, reports
 from tests.oracle import assert_matches_sql
@@ -85,3 +86,20 @@ def test_stratified_sample_bounds_and_determinism(spark, sf001):
         k = drawn[s]
         assert k >= 1 and abs(k - 0.01 * n) <= 4 * (0.01 * n) ** 0.5 + 1
     assert sorted(map(tuple, rows), key=str) == sorted(map(tuple, stratified_sample(lines, "store_id", 0.01, 7).collect()), key=str)
+
+
+def test_stratified_sample_draws_exact_shares(spark, monkeypatch):
+    """Also for many small strata, and for strata of many cells."""
+    monkeypatch.setattr(sketches, "ROWS_PER_CELL", 50)
+    rows = spark.range(60_000).select(
+        "id", F.when(F.col("id") >= 40_000, F.lit(None)).otherwise(F.floor(F.sqrt("id"))).alias("store"))
+    sizes = {r.store: r["count"] for r in rows.groupBy("store").count().collect()}
+    drawn = stratified_sample(rows, "store", 0.05, 3)
+    got = {r.store: (r["count"], r.different) for r in drawn.groupBy("store").agg(
+        F.count("*").alias("count"), F.countDistinct("id").alias("different")).collect()}
+    assert got.keys() == sizes.keys()
+    for store, n in sizes.items():
+        k, different = got[store]
+        assert k == different and k >= 1 and abs(k - 0.05 * n) <= 1
+    ids = np.array([r.id for r in drawn.where("store IS NULL").collect()])
+    assert abs(ids.mean() - 50_000) < 1000
