@@ -24,6 +24,8 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from shelfline.config import REQUIRED_IF_PRESENT
 
+COPIES_PER_CHUNK = 100_000
+
 
 def _present(df: DataFrame, name: str) -> Column:
     """True when column ``name`` holds a value: not null and, for floats, not NaN."""
@@ -120,29 +122,25 @@ def classify_rejections(df: DataFrame, required: Iterable[str] = REQUIRED_IF_PRE
     all-null row, ``missing_<column>`` a remaining row without a required
     column (checked in the listed order); kept rows get a null reason.
 
-    Each distinct row's verdict is computed once on the aggregated side and
-    joined back to every occurrence with null-safe equality; the occurrence
-    with the smallest row id carries the verdict and the other copies are
-    repeats.  Output rows are therefore produced by the scan tasks of the
-    input, and a hot group of copies is split by the adaptive skew join
-    rather than expanded inside one task.
+    Copies are counted, and each distinct row returns once with its verdict and
+    once for every further copy as a repeat.  Equal rows cannot be told apart,
+    so it does not matter which of them is the repeat.  The repeats of a row
+    are made in chunks of ``COPIES_PER_CHUNK`` that are spread over the tasks,
+    so no task writes all copies of a very frequent row.
     """
     cols = df.columns
-    occ = df.withColumn("_occ", F.monotonically_increasing_id())
-    groups = occ.groupBy(*cols).agg(F.min("_occ").alias("_first_occ"))
+    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     reasons = [(is_empty_row(groups, cols), F.lit("empty"))]
     for name in applicable_columns(df, required):
         reasons.append((~_present(groups, name), F.lit(f"missing_{name}")))
     verdict = reduce(lambda acc, rc: acc.when(rc[0], rc[1]), reasons[1:], F.when(*reasons[0]))
-    g = groups.select(*[F.col(c).alias(f"_g_{c}") for c in cols], "_first_occ",
-                      verdict.alias("_verdict"))
-    cond = reduce(lambda a, b: a & b, [occ[c].eqNullSafe(g[f"_g_{c}"]) for c in cols])
-    joined = occ.join(g, cond, "inner")
-    return joined.select(
-        *[occ[c] for c in cols],
-        F.when(F.col("_occ") == F.col("_first_occ"), F.col("_verdict"))
-         .otherwise(F.lit("repeat")).alias(reason),
-    )
+    more = F.col("_copies") - 1
+    chunks = groups.where(more > 0).select(
+        *cols, more.alias("_more"), F.explode(F.sequence(F.lit(0), F.floor((more - 1) / COPIES_PER_CHUNK))).alias("_chunk"))
+    size = F.least(F.lit(COPIES_PER_CHUNK), F.col("_more") - F.col("_chunk") * COPIES_PER_CHUNK)
+    repeats = chunks.repartition(*cols, "_chunk").select(
+        *cols, F.lit("repeat").alias(reason), F.explode(F.sequence(F.lit(1), size)).alias("_copy")).drop("_copy")
+    return groups.select(*cols, verdict.alias(reason)).unionByName(repeats)
 
 
 def cleaning_counts(df: DataFrame, required: Iterable[str] = REQUIRED_IF_PRESENT) -> DataFrame:

@@ -3,6 +3,7 @@ import math
 import pytest
 from hypothesis import given, settings, strategies as st
 
+from shelfline.operators import cleaning
 from shelfline.operators.cleaning import (
     classify_rejections, clean_table, cleaning_counts, dedup_rows, drop_empty_rows, require_columns)
 from shelfline.plans import refine
@@ -55,6 +56,14 @@ def test_rejections_account_for_every_row(spark):
                       "missing_required_removed": 2, "rows_out": 2}
 
 
+@pytest.mark.parametrize("copies", [1, 2, 5, 6, 7, 11, 23])
+def test_every_copy_of_a_frequent_row_is_tagged(spark, monkeypatch, copies):
+    monkeypatch.setattr(cleaning, "COPIES_PER_CHUNK", 5)
+    df = spark.createDataFrame([("a", 1.0, None)] * copies + [("b", None, "z")], SCHEMA)
+    tagged = sorted((r.product_name, r.reason or "kept") for r in classify_rejections(df, REQ).collect())
+    assert tagged == sorted([("a", "kept")] + [("a", "repeat")] * (copies - 1) + [("b", "missing_aisle_id")])
+
+
 row = st.tuples(st.sampled_from(["a", "A", "a ", "", None]),
                 st.sampled_from([1.0, 0.0, -0.0, None, math.nan]),
                 st.sampled_from(["x", None]))
