@@ -163,20 +163,24 @@ REFERENCES = (
 def orphan_references(tables: dict[str, DataFrame], references=REFERENCES) -> DataFrame:
     """Dangling id values per reference, with the number of distinct referring rows.
 
-    Referring rows are de-duplicated once per table and reduced to one row
-    per referenced value before the anti join, so the join sees distinct
-    values rather than the fact table.
+    Each referring table is read and de-duplicated once, whatever its number of
+    references: a row is turned into one (reference, id) pair for each.  Pairs
+    are counted before the anti join, so the join sees distinct values rather
+    than the fact table.
     """
-    distinct = {name: dedup_rows(df) for name, df in tables.items()}
-    parts = []
+    def pairs(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+        ids = F.array(*[F.struct(F.lit(name).alias("reference"), F.col(c).cast("long").alias("id")) for name, c in columns])
+        return df.select(F.inline(ids)).where(F.col("id").isNotNull())
+
+    referring, targets = {}, {}
     for src, col, dst, dcol in references:
-        per_value = (distinct[src].where(F.col(col).isNotNull())
-                                  .groupBy(F.col(col).alias("id"))
-                                  .agg(F.count(F.lit(1)).alias("row_count")))
-        targets = tables[dst].where(F.col(dcol).isNotNull()).select(F.col(dcol).alias("id")).distinct()
-        parts.append(per_value.join(targets, "id", "left_anti")
-                              .select(F.lit(f"{src}.{col}").alias("reference"), "id", "row_count"))
-    return reduce(DataFrame.unionByName, parts)
+        referring.setdefault(src, []).append((f"{src}.{col}", col))
+        targets.setdefault(dst, []).append((f"{src}.{col}", dcol))
+    counts = [pairs(dedup_rows(tables[src]), columns).groupBy("reference", "id").agg(F.count(F.lit(1)).alias("row_count"))
+              for src, columns in referring.items()]
+    known = [pairs(tables[dst], columns) for dst, columns in targets.items()]
+    return reduce(DataFrame.unionByName, counts).join(
+        reduce(DataFrame.unionByName, known), ["reference", "id"], "left_anti")
 
 
 def orphan_references_job(spark, tables_dir):
