@@ -9,14 +9,14 @@ lie; Myers' bit-parallel algorithm measures the distance there.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.tables import without_ids
+from shelfline.llm.tables import without_ids, written
 from shelfline.session import table_path
 
 EDITS_PER_CHARS = 20
@@ -138,15 +138,18 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, edits_per_chars: int
     distance, start, end``, the place in the normalised text of the closest
     occurrence.  Texts or items that are null or blank match nothing.  The
     benchmark is searched for in blocks of at most about ``block_chars``
-    characters, so memory does not grow with it; each block passes over the
-    documents once.
+    characters, each in one pass over the documents.  Only one block is held at
+    a time, on the driver and in the tasks: its findings are written before the
+    next block is read.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text IS NOT NULL")
-    found = spark.createDataFrame([], FOUND_SQL)
+    found = [spark.createDataFrame([], FOUND_SQL)]
     for block in item_blocks(benchmark, block_chars):
-        found = found.unionByName(texts.mapInArrow(_finder(ItemMatcher(block, edits_per_chars)), FOUND_SQL))
-    return found
+        if len(found) > 1:
+            found[-1] = written(found[-1], "leaks")  # the items of the block before are no longer needed
+        found.append(texts.mapInArrow(_finder(ItemMatcher(block, edits_per_chars)), FOUND_SQL))
+    return reduce(DataFrame.unionByName, found)
 
 
 def _finder(matcher: ItemMatcher):
