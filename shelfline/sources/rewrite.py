@@ -43,7 +43,9 @@ def rewrite_files(spark: SparkSession, path: str, schema: StructType, fmt: str,
     rows = spark.read.format(fmt).schema(schema).options(**reading).load(path)
     rows = mark(rows.select("*", F.col("_metadata.file_name").alias("file")))
     touched = rows.where("_marked").select("file").distinct()
-    changed = rows.join(touched, "file", "left_semi").withColumns(
+    # File names are few.  A join that shuffles by file would replace the repartitioning below, and adaptive execution
+    # may then read that shuffle so that several tasks hold rows of one file.
+    changed = rows.join(F.broadcast(touched), "file", "left_semi").withColumns(
         {c: F.when(F.col("_marked"), new).otherwise(F.col(c)) for c, new in changes.items()})
     # A hidden folder of the table itself: a rename cannot leave a file system.
     staged = f"{path.rstrip('/')}/_rewrite-{uuid.uuid4().hex[:12]}"

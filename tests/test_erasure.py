@@ -2,6 +2,7 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfline.config import SHOPPERS
 from shelfline.plans import erasure
@@ -69,3 +70,23 @@ def test_a_stopped_run_leaves_whole_dates_and_is_finished_later(spark, monkeypat
     assert set(erasure.erase_names(spark, root, warehouse, active).values()) == {0}
     landed = lambda found: {f: d for f, d in found.items() if "/warehouse/" not in f}
     assert landed(contents(root)) == landed(files)
+
+
+def test_one_task_writes_a_large_file_again(spark):
+    # As with large tables, the join is planned as a shuffle and turns out small enough to broadcast.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "1m",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    path = f"{scratch_dir(spark, 'accounts')}/table"
+    rows = spark.range(20_000).selectExpr("id AS client_id", "concat('made up ', id) AS client_name", "id % 7 AS area_id")
+    lake.write_csv(rows.coalesce(1), path)
+    active = spark.range(10_000).selectExpr("id AS client_id", "true AS _active")
+    mark = lambda found: found.join(active, "client_id", "left").withColumn("_marked", F.col("_active").isNull())
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        assert rewrite.rewrite_files(spark, path, SHOPPERS.schema, "csv", mark, {"client_name": F.lit(None).cast("string")}) == 1
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert lake.scan_csv(spark, path, SHOPPERS.schema).where("client_name IS NOT NULL").count() == 10_000
