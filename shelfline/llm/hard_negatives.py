@@ -15,7 +15,9 @@ everything below it, bounds the inner products of all its vectors at once.
   out most of the others, so the second visit goes only where something better,
   inside the window, can still be.
 * Within a tree, nodes are opened from the best bound down, those outside the
-  window are skipped, and leaves are scored exactly in whole numbers.
+  window are skipped, and leaves are scored exactly in whole numbers.  Many
+  anchors go down a tree together, each with all its windows, so that a leaf is
+  scored by one matrix product.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ from shelfline.llm.tables import written
 SEARCH = "anchor_id long, item long, label long, low long, high long, vector array<long>"
 FOUND = "anchor_id long, item long, vec_id long, score long"
 NO_LIMIT = 1 << 62
+ANCHORS_AT_ONCE = 1000
 
 
 def augment(vectors: np.ndarray, longest: float) -> np.ndarray:
@@ -48,13 +51,49 @@ def distances(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
 
 
 def product_bounds(anchor: np.ndarray, centres: np.ndarray, radii: np.ndarray, longest: float) -> tuple[np.ndarray, np.ndarray]:
-    """Least and greatest inner product of the anchor with any vector within ``radii`` of the centres."""
-    both = float(anchor @ anchor) + longest
-    apart = np.sqrt(np.maximum(both - 2 * (centres[:, :-1] @ anchor), 0))
+    """Least and greatest inner product of an anchor, or of each of many, with any vector within ``radii`` of the centres."""
+    both = np.einsum("...i,...i->...", anchor, anchor)[..., None] + longest
+    apart = np.sqrt(np.maximum(both - 2 * (anchor @ centres[:, :-1].T), 0))
     slack = 0.5 + 1e-12 * both  # products are whole numbers, so rounding never hides one
     return (both - (apart + radii) ** 2) / 2 - slack, (both - np.maximum(apart - radii, 0) ** 2) / 2 + slack
 
 
+class Best:
+    """The first ``count`` scores of every window of every anchor, greatest first, equal ones by smaller id.
+
+    ``low`` and ``high`` have a row for each anchor and a column for each of its
+    windows; once a window has ``count`` scores, ``low`` rises to the last.
+    """
+
+    def __init__(self, low: np.ndarray, high: np.ndarray, count: int):
+        self.low, self.high, self.count = low.astype(np.int64), high.astype(np.int64), count
+        self.least, self.most = self.low.min(axis=1), self.high.max(axis=1)
+        self.scores = np.full((low.size, count), -NO_LIMIT - 1)
+        self.ids = np.zeros((low.size, count), dtype=np.int64)
+
+    def add(self, anchors: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        inside = (scores[:, None] >= self.low[anchors]) & (scores[:, None] <= self.high[anchors])
+        row, window = np.nonzero(inside)
+        if not len(row):
+            return
+        slot = anchors[row] * self.low.shape[1] + window
+        touched = np.unique(slot)
+        slots = np.r_[slot, np.repeat(touched, self.count)]
+        scores, ids = np.r_[scores[row], self.scores[touched].ravel()], np.r_[ids[row], self.ids[touched].ravel()]
+        order = np.lexsort((ids, -scores, slots))
+        slots = slots[order]
+        kept = order[np.arange(len(order)) - np.searchsorted(slots, slots) < self.count]
+        self.scores[touched], self.ids[touched] = scores[kept].reshape(-1, self.count), ids[kept].reshape(-1, self.count)
+        self.low.ravel()[touched] = np.maximum(self.low.ravel()[touched], self.scores[touched, -1])
+        changed = touched // self.low.shape[1]
+        self.least[changed] = self.low[changed].min(axis=1)
+
+    def found(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Anchor, window, id and score of everything found, in order."""
+        slot, place = np.nonzero(self.scores >= -NO_LIMIT)
+        return slot // self.low.shape[1], slot % self.low.shape[1], self.ids[slot, place], self.scores[slot, place]
+
+
 class CoverTree:
     """Nodes with a centre and a covering radius; each level at most halves it or splits a node ``fanout`` ways."""
 
@@ -96,26 +135,39 @@ class CoverTree:
 
         ``score(start, end)`` gives scores and ids of the eligible vectors in a span of ``order``.
         """
-        best: list[tuple[int, int]] = []  # as (-score, id)
-        point = anchor.astype(np.float64)
-        queue = [(-np.inf, 0)] if len(self.order) else []
+        def one(start, end, _):
+            scores, ids = score(start, end)
+            return np.zeros(len(ids), dtype=np.int64), scores, ids
+
+        best = Best(np.array([[low]]), np.array([[high]]), count)
+        self.search_all(anchor[None], best, one)
+        return [(int(s), int(i)) for _, _, i, s in zip(*best.found())]
+
+    def search_all(self, anchors: np.ndarray, best: Best, score) -> None:
+        """Fill ``best`` for many anchors, which go down the tree together: a node is visited once, by those it may matter to.
+
+        ``score(start, end, who)`` gives anchor, score and id of pairs of the
+        anchors ``who`` and the eligible vectors in a span of ``order``; it may
+        leave out scores below ``best.least`` or above ``best.most``.
+        """
+        points = anchors.astype(np.float64)
+        queue = [(-np.inf, 0, np.arange(len(points)), np.full(len(points), np.inf))] if len(self.order) else []
         while queue:
-            bound, node = heapq.heappop(queue)
-            if -bound < low:
-                break
+            _, node, who, top = heapq.heappop(queue)
+            who = who[top >= best.least[who]]
+            if not len(who):
+                continue
             if self.children[node] is None:
-                self.scored += self.spans[node][1] - self.spans[node][0]
-                scores, ids = score(*self.spans[node])
-                fit = (scores >= low) & (scores <= high)
-                best = sorted(best + list(zip((-scores[fit]).tolist(), ids[fit].tolist())))[:count]
-                if len(best) == count:
-                    low = -best[-1][0]
+                start, end = self.spans[node]
+                self.scored += (end - start) * len(who)
+                best.add(*score(start, end, who))
                 continue
             below = self.children[node]
-            least, most = product_bounds(point, self.centres[below], self.radii[below], self.longest)
-            for child, top in zip(below[(most >= low) & (least <= high)], most[(most >= low) & (least <= high)]):
-                heapq.heappush(queue, (-top, child))
-        return [(-s, i) for s, i in best]
+            least, most = product_bounds(points[who], self.centres[below], self.radii[below], self.longest)
+            fit = (most >= best.least[who, None]) & (least <= best.most[who, None])
+            for i, child in enumerate(below):
+                if (asks := fit[:, i]).any():
+                    heapq.heappush(queue, (-most[asks, i].max(), child, who[asks], most[asks, i]))
 
 
 def _matrix(lists: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
@@ -193,19 +245,37 @@ def nearest_in_windows(dealt: DataFrame, centres: Centres, searches: DataFrame,
         return run
 
     def look(candidates: pa.Table, asked: pa.Table) -> pa.Table:
-        rows = []
+        found = [np.zeros((4, 0), dtype=np.int64)]
         if candidates.num_rows and asked.num_rows:
             vectors = _matrix(candidates["vector"], width)
             tree = CoverTree(vectors, centres.longest)
-            vectors, ids, labels = vectors[tree.order], *(candidates[c].to_numpy()[tree.order] for c in ("vec_id", "label"))
-            anchors = _matrix(asked["vector"], width)
-            for anchor, (me, item, label, low, high) in zip(anchors, zip(*(asked[c].to_pylist() for c in ("anchor_id", "item", "label", "low", "high")))):
-                def score(start, end):
-                    fit = ((labels[start:end] == label) == same_label) & (ids[start:end] != me)
-                    return vectors[start:end][fit] @ anchor, ids[start:end][fit]
-
-                rows.extend((me, item, i, s) for s, i in tree.search(anchor, low, high, count, score))
-        return pa.table([pa.array([r[c] for r in rows], pa.int64()) for c in range(4)], names=["anchor_id", "item", "vec_id", "score"])
+            ids, labels = (candidates[c].to_numpy()[tree.order] for c in ("vec_id", "label"))
+            # No sum of products exceeds the longest square, and below 2**53 floating point adds whole numbers exactly.
+            number = np.float64 if centres.longest < 2 ** 53 else np.int64
+            vectors = vectors[tree.order].astype(number)
+            asked = asked.sort_by("anchor_id")
+            me, items, low, high = (asked[c].to_numpy() for c in ("anchor_id", "item", "low", "high"))
+            anchor_ids, first, of, windows = np.unique(me, return_index=True, return_inverse=True, return_counts=True)
+            anchors = _matrix(asked["vector"].take(pa.array(first)), width).astype(number)
+            own = asked["label"].to_numpy()[first]
+            shape, place = (len(first), windows.max()), (of, np.arange(len(me)) - first[of])
+            lows, highs, names = np.full(shape, NO_LIMIT), np.full(shape, -NO_LIMIT), np.zeros(shape, dtype=np.int64)
+            lows[place], highs[place], names[place] = low, high, items
+            for begin in range(0, len(first), ANCHORS_AT_ONCE):
+                part = slice(begin, begin + ANCHORS_AT_ONCE)
+                best = Best(lows[part], highs[part], count)
+
+                def score(start, end, who):
+                    scores = anchors[part][who] @ vectors[start:end].T
+                    row, column = np.nonzero((scores >= best.least[who, None]) & (scores <= best.most[who, None]))
+                    anchor, vector = who[row], start + column
+                    fit = ((labels[vector] == own[part][anchor]) == same_label) & (ids[vector] != anchor_ids[part][anchor])
+                    return anchor[fit], scores[row, column][fit].astype(np.int64), ids[vector[fit]]
+
+                tree.search_all(anchors[part], best, score)
+                anchor, window, vec_id, scores = best.found()
+                found.append(np.stack([anchor_ids[part][anchor], names[part][anchor, window], vec_id, scores]))
+        return pa.table(list(np.concatenate(found, axis=1)), names=["anchor_id", "item", "vec_id", "score"])
 
     def visit(asked: DataFrame, first: bool) -> DataFrame:
         # Large sides are cut into slices of candidates and blocks of searches; each pair of them is one task's work.
@@ -218,7 +288,7 @@ def nearest_in_windows(dealt: DataFrame, centres: Centres, searches: DataFrame,
         upto = lambda n: F.explode(F.when(n > 0, F.sequence(F.lit(0), n - 1)))
         place = lambda key, n: F.pmod(F.xxhash64(*key), n).cast("int")
         left = dealt.select("vec_id", "label", "vector", "centre", place(["vec_id"], of(centres.slices)).alias("slice"), upto(of(blocks)).alias("block"))
-        right = routed.select("*", place(["anchor_id", "item"], of(blocks)).alias("block"), upto(of(centres.slices)).alias("slice"))
+        right = routed.select("*", place(["anchor_id"], of(blocks)).alias("block"), upto(of(centres.slices)).alias("slice"))
         keys = ["centre", "slice", "block"]
         return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(look, FOUND)
 

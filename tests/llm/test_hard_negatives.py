@@ -55,3 +55,26 @@ def test_most_vectors_are_never_scored():
         want = [(int(scores[i]), int(i)) for i in np.lexsort((np.arange(12_000), -scores)) if scores[i] <= high][:3]
         assert got == want
     assert tree.scored < 0.5 * 50 * len(vectors)
+
+
+def test_many_anchors_share_each_visit_of_a_leaf():
+    draw = np.random.default_rng(5)
+    vectors = draw.integers(-300, 300, (3_000, 8))
+    tree = hn.CoverTree(vectors, float((vectors ** 2).sum(axis=1).max()))
+    ordered, anchors, visits = vectors[tree.order], vectors[:40], []
+    high = np.stack([(vectors @ anchors.T).max(axis=0) * share // 10 for share in (9, 5)], axis=1)
+    best = hn.Best(np.zeros_like(high), high, 3)
+
+    def score(start, end, who):
+        visits.append(start)
+        who, at = np.repeat(who, end - start), np.tile(np.arange(start, end), len(who))
+        return who, (anchors[who] * ordered[at]).sum(axis=1), tree.order[at]
+
+    tree.search_all(anchors, best, score)
+    want = []
+    for a, anchor in enumerate(anchors):
+        scores = vectors @ anchor
+        for w in range(2):
+            want += [(a, w, int(i), int(scores[i])) for i in np.lexsort((np.arange(3_000), -scores)) if 0 <= scores[i] <= high[a, w]][:3]
+    assert [tuple(map(int, f)) for f in zip(*best.found())] == want
+    assert len(visits) == len(set(visits))
