@@ -39,8 +39,8 @@ _CSV_NULL_MARKER = "\u0000"
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST",
                     "nullValue": _CSV_NULL_MARKER, "emptyValue": ""}
 
-# Multi-line CSV files cannot be split, so cap each file's rows to keep the
-# read parallel.
+# Compressed and multi-line CSV files cannot be split, so cap each file's rows to
+# keep the read parallel.
 MAX_RECORDS_PER_FILE = 1_000_000
 
 
@@ -67,8 +67,8 @@ def warehouse_path(root: str, table: str) -> str:
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as headed CSV in the bronze dialect."""
-    (df.write.mode(mode).options(**CSV_OPTIONS)
+    """Write ``df`` as headed CSV in the bronze dialect, compressed: every load date keeps a whole snapshot."""
+    (df.write.mode(mode).options(**CSV_OPTIONS).option("compression", "gzip")
        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).csv(path))
 
 
@@ -76,7 +76,7 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     """Read headed bronze CSV; with no schema, types are inferred as the raw layer allows."""
     reader = spark.read.options(**CSV_READ_OPTIONS)
     if schema is not None and not any(isinstance(f.dataType, StringType) for f in schema.fields):
-        # Without text columns no value can hold a line break, so files split.
+        # Without text columns no value can hold a line break, so uncompressed files split.
         reader = reader.option("multiLine", "false")
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)

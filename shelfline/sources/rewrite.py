@@ -50,8 +50,11 @@ def rewrite_files(spark: SparkSession, path: str, schema: StructType, fmt: str,
     # A hidden folder of the table itself: a rename cannot leave a file system.
     staged = f"{path.rstrip('/')}/_rewrite-{uuid.uuid4().hex[:12]}"
     try:
-        (changed.select(*schema.names, "file").repartition("file")
-                .write.format(fmt).options(**writing).partitionBy("file").save(staged))
+        # A file keeps its name, which tells readers whether it is compressed.
+        for packed in sorted({name.endswith(".gz") for name in lake.file_names(spark, path)}):
+            (changed.where(F.endswith("file", F.lit(".gz")) == packed).select(*schema.names, "file").repartition("file")
+                    .write.format(fmt).options(**writing, **({"compression": "gzip"} if packed else {}))
+                    .mode("append").partitionBy("file").save(staged))
         names = [n.removeprefix("file=") for n in lake.file_names(spark, staged)]
         for name in names:
             (part,) = lake.file_names(spark, f"{staged}/file={name}")

@@ -1,4 +1,5 @@
 import glob
+import gzip
 import os
 
 import pytest
@@ -38,7 +39,7 @@ def landed_lake(spark):
 
 def contents(root):
     files = [f for f in glob.glob(f"{root}/**/*", recursive=True) if os.path.isfile(f)]
-    return {f: open(f, "rb").read() for f in files}
+    return {f: (gzip.open if f.endswith(".gz") else open)(f, "rb").read() for f in files}
 
 
 def test_a_stopped_run_leaves_whole_dates_and_is_finished_later(spark, monkeypatch):
@@ -90,3 +91,14 @@ def test_one_task_writes_a_large_file_again(spark):
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     assert lake.scan_csv(spark, path, SHOPPERS.schema).where("client_name IS NOT NULL").count() == 10_000
+
+
+def test_compressed_and_plain_files_of_one_date_are_both_rewritten(spark):
+    path = f"{scratch_dir(spark, 'accounts')}/table"
+    rows = spark.createDataFrame(ROWS, SHOPPERS.schema).coalesce(1)
+    lake.write_csv(rows, path)
+    rows.write.mode("append").options(**lake.CSV_OPTIONS).csv(path)
+    mark = lambda found: found.withColumn("_marked", F.col("client_name").isNotNull())
+    assert rewrite.rewrite_files(spark, path, SHOPPERS.schema, "csv", mark, {"client_name": F.lit(None).cast("string")}) == 2
+    got = lake.scan_csv(spark, path, SHOPPERS.schema)
+    assert got.count() == 2 * len(ROWS) and got.where("client_name IS NOT NULL").count() == 0

@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 import pytest
 
@@ -72,3 +73,13 @@ def test_ingest_tables_counts_every_source_row(spark, odd):
     # Repeated and all-null rows of the odd tables are landed and counted too.
     df = ingest.ingest_tables_job(spark, odd)
     assert_matches_sql(df, odd, ingest.INGEST_TABLES_SQL)
+
+
+def test_landed_snapshots_take_little_room(spark):
+    rows = spark.range(20_000).selectExpr("id AS store_id", "id % 50 AS area_id", "id % 3 AS store_type_id")
+    root = scratch_dir(spark, "lake")
+    lake.replace_load_date(rows.coalesce(1), root, "stores", "2024-01-01")
+    (name,) = lake.file_names(spark, lake.bronze_path(root, "stores", "2024-01-01"))
+    text = sum(len(f"{r[0]},{r[1]},{r[2]}\n") for r in rows.collect())
+    assert os.path.getsize(f"{lake.bronze_path(root, 'stores', '2024-01-01')}/{name}".removeprefix("file:")) < text / 2
+    assert lake.scan_load_date(spark, root, "stores", "2024-01-01", spec("stores").schema).count() == 20_000
