@@ -131,14 +131,19 @@ FROM b GROUP BY 1, 2
 
 
 def profile_table(df: DataFrame, name: str) -> DataFrame:
-    """Rows, nulls and exact distinct values of every column, in one pass over the table."""
-    counts = df.agg(F.count(F.lit(1)).alias("row_count"),
-                    *[f(c).alias(f"{kind}_{i}") for i, c in enumerate(df.columns)
-                      for kind, f in (("held", F.count), ("distinct", F.count_distinct))])
-    columns = [F.struct(F.lit(c).alias("column_name"), (F.col("row_count") - F.col(f"held_{i}")).alias("nulls"),
-                        F.col(f"distinct_{i}").alias("distinct_values")) for i, c in enumerate(df.columns)]
-    return (counts.select("row_count", F.explode(F.array(*columns)).alias("p"))
-                  .select(F.lit(name).alias("table_name"), "p.column_name", "row_count", "p.nulls", "p.distinct_values"))
+    """Rows, nulls and exact distinct values of every column.
+
+    Each column is read and counted by itself, so that a task holds the values
+    of one column only.
+    """
+    def profile(column: str) -> DataFrame:
+        values = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        rows = lambda which: F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0))
+        return values.agg(rows(F.lit(True)).alias("row_count"), rows(F.col("value").isNull()).alias("nulls"),
+                          F.count("value").alias("distinct_values")).select(
+            F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), "row_count", "nulls", "distinct_values")
+
+    return reduce(DataFrame.unionByName, map(profile, df.columns))
 
 
 def profile_records(records: DataFrame, name: str) -> DataFrame:

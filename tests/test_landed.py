@@ -83,3 +83,12 @@ def test_sales_gap_matches_day_by_day_sums(spark, request, folder):
         spell = [r.start_date + dt.timedelta(i) for i in range(r.days)]
         assert set(spell) <= out_days[r.product_id] and r.sold_units == sum(sold[r.product_id, d] for d in spell)
         assert r.expected_units == (pytest.approx(r.days * sum(sold[r.product_id, d] for d in free) / len(free)) if free else None)
+
+
+def test_profiles_count_each_column_by_itself(spark):
+    table = spark.createDataFrame([(1, "a"), (1, None), (2, "")], "x long, y string")
+    found = landed.profile_table(table, "t")
+    assert {tuple(r) for r in found.collect()} == {("t", "x", 3, 0, 2), ("t", "y", 3, 1, 2)}
+    assert {tuple(r) for r in landed.profile_table(table.limit(0), "t").collect()} == {("t", "x", 0, 0, 0), ("t", "y", 0, 0, 0)}
+    # Counting all columns at once would hold the values of every one in the same task.
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
