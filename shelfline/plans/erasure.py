@@ -30,7 +30,8 @@ def erase_names(spark: SparkSession, lake_root: str, warehouse, active: DataFram
     Rows stay, with their other columns; a row without ``client_id`` belongs to
     no active shopper.  Files are replaced one by one, so every date is whole
     whenever the job stops, and running it again does the rest.  Returns the
-    number of files replaced for each landed date and for silver.
+    number of files replaced for each landed date, each snapshot that dates
+    share, and silver.
     """
     # One list for all dates, even if orders come in while the job runs.
     active = active.withColumn("_active", F.lit(True)).checkpoint()
@@ -40,7 +41,7 @@ def erase_names(spark: SparkSession, lake_root: str, warehouse, active: DataFram
         return rows.join(active, "client_id", "left").withColumn("_marked", named)
 
     name = SHOPPERS.name
-    folders = {d: (lake.bronze_path(lake_root, name, d), "csv") for d in lake.landed_dates(spark, lake_root, name)}
+    folders = {d: (path, "csv") for d, path in lake.snapshot_folders(spark, lake_root, name).items()}
     silver = lake.silver_path(lake_root, name)
     if lake.path_exists(spark, silver):
         folders["silver"] = (silver, "parquet")

@@ -67,7 +67,7 @@ def schema_drift(spark: SparkSession, lake_root: str, tables: Iterable[str],
         fmt = spec(table).bronze_format
         previous = None
         for date in lake.landed_dates(spark, lake_root, table):
-            path = lake.bronze_path(lake_root, table, date)
+            path = lake.snapshot_path(spark, lake_root, table, date)
             try:
                 if fmt == "csv":
                     df = (spark.read.options(**lake.CSV_READ_OPTIONS).option("inferSchema", "true")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.config import DATABASE_TABLES, PURCHASES, spec
-from shelfline.plans.runs import counted, observed_rows, run_all
+from shelfline.plans.reconcile import hash_sums, row_hashes
+from shelfline.plans.runs import RowCounter, counted, observed_rows, run_all
 from shelfline.session import scratch_dir
 from shelfline.sources import lake
 from shelfline.sources.tables import ParquetSource
@@ -23,6 +24,29 @@ def land_table(df: DataFrame, lake_root: str, table: str, load_date) -> int:
     return observed_rows(obs)
 
 
+class SharedSnapshots:
+    """Lands snapshots under many load dates and stores equal contents once.
+
+    Every date reads its source whole.  If the rows are those of the snapshot
+    this run stored last, in any order, the date shares it; otherwise a new one
+    is stored.
+    """
+
+    def __init__(self, lake_root: str):
+        self.lake_root = lake_root
+        self.stored: dict[str, tuple[str, dict]] = {}
+
+    def land(self, df: DataFrame, table: str, load_date) -> int:
+        """Land one snapshot under its load date, replacing only that date; return its row count."""
+        counter = RowCounter(df, f"land_{table}", *hash_sums(*row_hashes(df)))
+        if table not in self.stored or counter.read() != self.stored[table][1]:
+            name = lake.write_shared(counter.df, self.lake_root, table)
+            self.stored[table] = name, counter.measured
+        name, measured = self.stored[table]
+        lake.land_shared(df.sparkSession, self.lake_root, table, load_date, name)
+        return measured["rows"]
+
+
 def ingest_tables(spark: SparkSession, source, lake_root: str,
                   tables: Iterable[str] = tuple(t.name for t in DATABASE_TABLES),
                   load_date="2024-03-31", parallelism: int = 4) -> DataFrame:

@@ -21,16 +21,26 @@ def range_of(key: str, level: int) -> Column:
     return F.shiftright(F.col(key).cast("long"), LEAF_BITS + level * FAN_BITS)
 
 
+def row_hashes(table: DataFrame) -> tuple[Column, Column]:
+    """Two independent hashes of a whole row."""
+    # Columns are hashed with their place and nulls marked: plain hashing skips nulls.
+    parts = [x for c in sorted(table.columns) for x in (F.col(c).isNull(), F.col(c))]
+    return F.xxhash64(*parts), F.hash(F.lit(7), *parts).cast("long")
+
+
+def hash_sums(h: Column, other: Column) -> list[Column]:
+    """Sums of row hashes, the same for equal rows in any order."""
+    return [F.sum(h.bitwiseAND(0xFFFFFFFF)).alias("low"), F.sum(F.shiftright(h, 32)).alias("high"), F.sum(other).alias("other")]
+
+
 def hash_tree(table: DataFrame, key: str) -> DataFrame:
     """``level, range`` and the sums of every key range of a table, about one row for 2**LEAF_BITS keys.
 
     Store it beside the table when the table is written.
     """
-    # Columns are hashed with their place and nulls marked: plain hashing skips nulls.
-    parts = [x for c in sorted(table.columns) for x in (F.col(c).isNull(), F.col(c))]
-    hashed = table.select(range_of(key, 0).alias("range"), F.xxhash64(*parts).alias("h"), F.hash(F.lit(7), *parts).cast("long").alias("other"))
-    sums = hashed.groupBy("range").agg(F.count(F.lit(1)).alias("rows"), F.sum(F.col("h").bitwiseAND(0xFFFFFFFF)).alias("low"),
-                                       F.sum(F.shiftright("h", 32)).alias("high"), F.sum("other").alias("other"))
+    h, other = row_hashes(table)
+    hashed = table.select(range_of(key, 0).alias("range"), h.alias("h"), other.alias("other"))
+    sums = hashed.groupBy("range").agg(F.count(F.lit(1)).alias("rows"), *hash_sums(F.col("h"), F.col("other")))
     level = F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))).alias("level")
     wider = F.expr(f"shiftright(range, level * {FAN_BITS})").alias("range")
     return sums.select("*", level).groupBy("level", wider).agg(*[F.sum(c).alias(c) for c in SUMS])

@@ -5,6 +5,7 @@ import pytest
 
 from shelfline.config import spec
 from shelfline.plans import ingest
+from shelfline.plans.erasure import erase_names
 from shelfline.session import scratch_dir
 from shelfline.sources import lake
 from shelfline.sources.tables import ParquetSource, range_predicates
@@ -83,3 +84,26 @@ def test_landed_snapshots_take_little_room(spark):
     text = sum(len(f"{r[0]},{r[1]},{r[2]}\n") for r in rows.collect())
     assert os.path.getsize(f"{lake.bronze_path(root, 'stores', '2024-01-01')}/{name}".removeprefix("file:")) < text / 2
     assert lake.scan_load_date(spark, root, "stores", "2024-01-01", spec("stores").schema).count() == 20_000
+
+
+def test_dates_share_equal_snapshots(spark):
+    rows = [(1, "Ann", 3), (2, None, 3), (2, None, 3), (None, None, None), (4, "", None)]
+    table = lambda r: spark.createDataFrame(r, spec("shoppers").schema)
+    root = scratch_dir(spark, "lake")
+    snapshots = ingest.SharedSnapshots(root)
+    landed = {f"2024-01-0{i}": rows for i in range(1, 5)} | {"2024-01-05": [(1, None, 3), (2, "Ann", 3), *rows[2:]], "2024-01-06": []}
+    assert [snapshots.land(table(r), "shoppers", d) for d, r in landed.items()] == [5, 5, 5, 5, 5, 0]
+    assert len(lake.snapshot_folders(spark, root, "shoppers")) == 3
+
+    # One date lands again, with fewer rows and files of its own; the others keep theirs.
+    landed["2024-01-02"] = rows[:1]
+    lake.replace_load_date(table(rows[:1]), root, "shoppers", "2024-01-02")
+    found = lambda df: sorted(map(tuple, df.collect()), key=str)
+    for date, expected in landed.items():
+        assert found(ingest.read_landed(spark, root, "shoppers", date)) == sorted(expected, key=str), date
+    everything = [(*r, dt.date.fromisoformat(d)) for d, of_date in landed.items() for r in of_date]
+    assert found(lake.read_all_dates(spark, root, "shoppers", spec("shoppers").schema)) == sorted(everything, key=str)
+
+    erase_names(spark, root, None, spark.createDataFrame([(4,)], "client_id long"))
+    erased = [(r[0], r[1] if r[0] == 4 else None, *r[2:]) for r in everything]
+    assert found(lake.read_all_dates(spark, root, "shoppers", spec("shoppers").schema)) == sorted(erased, key=str)

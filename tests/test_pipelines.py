@@ -1,4 +1,5 @@
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -83,6 +84,17 @@ def test_backfill_resumes_without_repeating(spark, odd):
     assert read_landed(spark, root, "stores", "2024-01-04").count() == n
 
 
+def test_backfill_stores_an_unchanged_table_once(spark, odd):
+    root = scratch_dir(spark, "test")
+    pipelines.backfill_dates(spark, ParquetSource(spark, odd), feed_plan.read_responses(spark, odd), root,
+                             ParquetWarehouse(lake.warehouse_path(root, "")), "2024-01-01", "2024-01-04")
+    files = Path(root.removeprefix("file:"), "bronze", "purchases").rglob("*.csv.gz")
+    assert len({f.parent for f in files}) == 1
+    whole = Counter(map(tuple, ParquetSource(spark, odd).read("purchases").collect()))
+    for date in pipelines.date_range("2024-01-01", "2024-01-04"):
+        assert Counter(map(tuple, read_landed(spark, root, "purchases", date).collect())) == whole
+
+
 def test_incremental_load_resumes_after_stop(spark, odd):
     p = ParquetSource(spark, odd).read("purchases")
     target = scratch_dir(spark, "test") + "/purchases"
