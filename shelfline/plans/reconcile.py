@@ -4,6 +4,10 @@ Each copy has a hash tree: a table with, for every range of keys, the number of
 rows and sums of row hashes.  Sums don't depend on row order, and the sums of a
 range are those of the smaller ranges within it.  Two trees are compared from
 the widest ranges down; rows are read only where the narrowest ranges differ.
+
+The key is a number or a timestamp, taken in seconds.  Choose one along which
+faults lie together: what a load got wrong has its own time of arrival, while
+the ids of its rows may be spread over the whole table.
 """
 
 from __future__ import annotations
@@ -69,6 +73,13 @@ def key_spans(ranges: DataFrame, most: int = 200) -> list[tuple[int, int]]:
     return sorted((low << LEAF_BITS, ((high + 1) << LEAF_BITS) - 1) for _, low, high in spans)
 
 
+def in_span(table: DataFrame, key: str, low: int, high: int) -> Column:
+    """Whether the key lies in a span, as a range on the column itself."""
+    if dict(table.dtypes)[key] != "timestamp":
+        return F.col(key).between(low, high)
+    return (F.col(key) >= F.timestamp_seconds(F.lit(low))) & (F.col(key) < F.timestamp_seconds(F.lit(high + 1)))
+
+
 def reconcile(one: DataFrame, other: DataFrame, key: str, one_tree: DataFrame, other_tree: DataFrame,
               names: tuple[str, str] = ("silver_copies", "warehouse_copies")) -> DataFrame:
     """Every distinct row that the tables hold a different number of times, with both numbers.
@@ -78,7 +89,7 @@ def reconcile(one: DataFrame, other: DataFrame, key: str, one_tree: DataFrame, o
     ranges = differing_ranges(one_tree, other_tree).checkpoint()
     wanted = F.col(key).isNull() if ranges.where("range IS NULL").count() else F.lit(False)
     for low, high in key_spans(ranges):
-        wanted = wanted | F.col(key).between(low, high)
+        wanted = wanted | in_span(one, key, low, high)
 
     def rows(table: DataFrame, side: int) -> DataFrame:
         near = table.select(one.columns).where(wanted)

@@ -28,3 +28,15 @@ def test_empty_tables(spark):
     trees = [rec.hash_tree(t, "k") for t in (empty, one)]
     assert rec.reconcile(empty, empty, "k", trees[0], trees[0]).count() == 0
     assert [tuple(r) for r in rec.reconcile(empty, one, "k", *trees).collect()] == [(None, None, None, 0, 1)]
+
+
+def test_a_fault_of_one_day_is_found_by_time_of_arrival(spark):
+    # Ids are spread over all days, so every range of ids holds rows of the faulty day.
+    lines = spark.range(20_000).selectExpr(
+        "id * 7919 % 20000 AS id", "if(id % 500 = 0, null, timestamp_micros(1704067200000000 + id * 432000001)) AS at", "id % 5 AS n")
+    faulty = lines.selectExpr("id", "at", "if(at >= '2024-02-10' AND at < '2024-02-11' OR at IS NULL AND id < 5000, null, n) AS n")
+    trees = [rec.hash_tree(t, "at").checkpoint() for t in (lines, faulty)]
+    a, b = (Counter(map(tuple, t.collect())) for t in (lines, faulty))
+    want = {(*r, a[r], b[r]) for r in a.keys() | b.keys() if a[r] != b[r]}
+    assert want and {tuple(r) for r in rec.reconcile(lines, faulty, "at", *trees).collect()} == want
+    assert rec.differing_ranges(*trees).count() < 0.05 * trees[0].where("level = 0").count()
