@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfline.config import PURCHASES
 from shelfline.plans.refine import refine_purchases_job
 from shelfline.session import scratch_dir
+from shelfline.sources import lake
 
 BITS = 5
 
@@ -45,7 +46,7 @@ def write_clustered(table: DataFrame, path: str, turns: list[str], file_rows: in
     files = max(least_files, -(-table.count() // file_rows))
     columns = list(dict.fromkeys(turns))
     placed = table.withColumn("_at", curve_position(dict(zip(columns, ranks(table, columns))), turns))
-    placed.repartitionByRange(files, "_at", F.xxhash64(*table.columns)).drop("_at").write.parquet(path)
+    placed.repartitionByRange(files, "_at", F.xxhash64(*table.columns)).drop("_at").write.options(**lake.PARQUET_OPTIONS).parquet(path)
 
 
 def clustered_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:

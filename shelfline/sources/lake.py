@@ -47,6 +47,9 @@ _CSV_NULL_MARKER = "\u0000"
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST",
                     "nullValue": _CSV_NULL_MARKER, "emptyValue": ""}
 
+# Cleaned rows are spread by hash, which leaves column values in no order; zstd packs them better than the default.
+PARQUET_OPTIONS = {"compression": "zstd"}
+
 # Compressed and multi-line CSV files cannot be split, so cap each file's rows to
 # keep the read parallel.
 MAX_RECORDS_PER_FILE = 1_000_000
@@ -172,7 +175,7 @@ def scan_load_date(spark: SparkSession, root: str, table: str, load_date,
 
 def write_parquet(df: DataFrame, path: str) -> None:
     """Replace a whole silver table, schema included."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").options(**PARQUET_OPTIONS).parquet(path)
 
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:

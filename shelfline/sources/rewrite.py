@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from shelfline.sources import lake
 
-FORMATS: dict[str, tuple[dict, dict]] = {"csv": (lake.CSV_READ_OPTIONS, lake.CSV_OPTIONS), "parquet": ({}, {})}
+FORMATS: dict[str, tuple[dict, dict]] = {"csv": (lake.CSV_READ_OPTIONS, lake.CSV_OPTIONS), "parquet": ({}, lake.PARQUET_OPTIONS)}
 
 
 def replace_file(spark: SparkSession, new: str, old: str) -> None:

@@ -107,3 +107,13 @@ def test_dates_share_equal_snapshots(spark):
     erase_names(spark, root, None, spark.createDataFrame([(4,)], "client_id long"))
     erased = [(r[0], r[1] if r[0] == 4 else None, *r[2:]) for r in everything]
     assert found(lake.read_all_dates(spark, root, "shoppers", spec("shoppers").schema)) == sorted(erased, key=str)
+
+
+def test_cleaned_tables_take_less_room_than_by_default(spark):
+    rows = spark.range(50_000).selectExpr("id * 7919 % 50000 AS order_id", "id % 97 AS store_id", "timestamp_micros(id * 1234567) AS at")
+    root = scratch_dir(spark, "test")
+    lake.write_parquet(rows.coalesce(1), f"{root}/silver")
+    rows.coalesce(1).write.parquet(f"{root}/default")
+    size = lambda name: sum(os.path.getsize(f"{root}/{name}/{f}".removeprefix("file:")) for f in lake.file_names(spark, f"{root}/{name}"))
+    assert size("silver") < 0.9 * size("default")
+    assert lake.scan_parquet(spark, f"{root}/silver").count() == 50_000
